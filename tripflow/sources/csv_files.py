@@ -128,6 +128,32 @@ def _decide(rows: int, present: int, n_int: int, n_num: int, n_bool: int) -> str
     return "string"
 
 
+def _type_decision(c: str) -> Column:
+    rows, present = F.col(f"{c}\u0001rows"), F.col(f"{c}\u0001present")
+    n_int, n_num, n_bool = (F.col(f"{c}\u0001int"), F.col(f"{c}\u0001num"),
+                            F.col(f"{c}\u0001bool"))
+    return (F.when((present == rows) & (n_int == present) & (rows > 0), F.lit("bigint"))
+            .when(n_num == present, F.lit("double"))
+            .when(n_bool == present, F.lit("boolean"))
+            .otherwise(F.lit("string")))
+
+
+def infer_schema_report(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """One row per column: ordinal, column_name, inferred_type, n_missing.
+
+    Computed in one aggregate pass; the per-column rows are generated from the
+    single aggregate row.
+    """
+    cols = list(df.columns if columns is None else columns)
+    agg = df.agg(*inference_aggregates(df, cols))
+    specs = F.array(*[
+        F.struct(F.lit(i + 1).cast("bigint").alias("ordinal"), F.lit(c).alias("column_name"),
+                 _type_decision(c).alias("inferred_type"),
+                 (F.col(f"{c}\u0001rows") - F.col(f"{c}\u0001present")).alias("n_missing"))
+        for i, c in enumerate(cols)])
+    return agg.select(F.inline(specs))
+
+
 def infer_column_types(df: DataFrame, columns: Iterable[str] | None = None) -> dict[str, tuple[str, int]]:
     """Infer the reader's type of each text column in one aggregate pass.
 
