@@ -8,11 +8,16 @@ one (file, block start) slice.  The per-split counts form a table with one
 row per split; its running sums give the offsets.  The big scan is never
 shuffled or sorted: it meets the split table in a broadcast (or, for an
 unusually large number of splits, a shuffle) join.
+
+The split-count pass can carry further per-split aggregates (the CSV loader
+adds its type-inference counts), so one scan serves both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.session import bounded_broadcast
@@ -35,6 +40,30 @@ def with_scan_position(scan: DataFrame) -> DataFrame:
     )
 
 
+def split_table(positioned: DataFrame, extra_aggs: Sequence[Column] = ()) -> DataFrame:
+    """One checkpointed row per split: its offset in its file, first row id, extra aggregates."""
+    splits = positioned.groupBy(FILE_COL, SPLIT_COL).agg(
+        F.count(F.lit(1)).alias("_tf_n"), F.min(ROW_ID_COL).alias("_tf_first"), *extra_aggs)
+    before = Window.partitionBy(FILE_COL).orderBy(SPLIT_COL).rowsBetween(
+        Window.unboundedPreceding, -1)
+    return splits.withColumn(
+        "_tf_offset", F.coalesce(F.sum("_tf_n").over(before), F.lit(0))
+    ).checkpoint(eager=True)
+
+
+def apply_split_offsets(positioned: DataFrame, splits: DataFrame,
+                        index_col: str = "index") -> DataFrame:
+    side = splits.select(FILE_COL, SPLIT_COL, "_tf_first", "_tf_offset")
+    joined = positioned.join(bounded_broadcast(side), [FILE_COL, SPLIT_COL])
+    return joined.withColumn(
+        index_col, F.col("_tf_offset") + F.col(ROW_ID_COL) - F.col("_tf_first")
+    ).drop("_tf_offset", "_tf_first")
+
+
+def is_single_partition(positioned: DataFrame) -> bool:
+    return positioned.rdd.getNumPartitions() == 1
+
+
 def add_row_index(positioned: DataFrame, index_col: str = "index",
                   single_file: bool = False) -> DataFrame:
     """Number rows 0..n-1 in file order, separately for every file.
@@ -43,20 +72,9 @@ def add_row_index(positioned: DataFrame, index_col: str = "index",
     ``single_file`` and a one-partition scan (one gzip file, for example) the
     scan id already is the row number and no extra pass is needed.
     """
-    if single_file and positioned.rdd.getNumPartitions() == 1:
+    if single_file and is_single_partition(positioned):
         return positioned.withColumn(index_col, F.col(ROW_ID_COL))
-    splits = (positioned.groupBy(FILE_COL, SPLIT_COL)
-              .agg(F.count(F.lit(1)).alias("_tf_n"), F.min(ROW_ID_COL).alias("_tf_first")))
-    before = Window.partitionBy(FILE_COL).orderBy(SPLIT_COL).rowsBetween(
-        Window.unboundedPreceding, -1)
-    splits = splits.select(
-        FILE_COL, SPLIT_COL, "_tf_first",
-        F.coalesce(F.sum("_tf_n").over(before), F.lit(0)).alias("_tf_offset"),
-    ).checkpoint(eager=True)
-    joined = positioned.join(bounded_broadcast(splits), [FILE_COL, SPLIT_COL])
-    return joined.withColumn(
-        index_col, F.col("_tf_offset") + F.col(ROW_ID_COL) - F.col("_tf_first")
-    ).drop("_tf_offset", "_tf_first")
+    return apply_split_offsets(positioned, split_table(positioned), index_col)
 
 
 def drop_position(df: DataFrame) -> DataFrame:

@@ -158,19 +158,18 @@ def write_months(spark: SparkSession, feed_dir: str, months: Sequence[tuple[int,
                  dest: str) -> None:
     """Replace exactly the given months' partitions of the Parquet data set ``dest``.
 
-    Every month file must exist; this is checked (by reading its header)
-    before anything is written, so other months never change.
+    Every month file must exist; this is checked (the loader reads each
+    file's header first) before anything is written, so other months never
+    change.
     """
     paths = [monthly_file_path(feed_dir, y, m) for y, m in months]
-    for p in paths:
-        csv_header(spark, p)
     write_parquet(months_frame(spark, paths), dest, partition_by=["file_month"],
                   only_new_partitions=True)
 
 
 def read_month_partitioned(spark: SparkSession, dest: str) -> DataFrame:
     """A file_month-partitioned trips data set with file_month and index first."""
-    df = spark.read.parquet(dest)
+    df = spark.read.option("mergeSchema", "true").parquet(dest)
     lead = ["file_month", "index"]
     return df.select(*lead, *[c for c in df.columns if c not in lead])
 

@@ -21,6 +21,7 @@ in parallel.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ from tripflow.functions.columns import (
     boolean_value, integer_value, normalize_nulls, strict_cast)
 from tripflow.functions.trip_schema import (
     FALSE_TOKENS, TRIP_DECLARED_TYPES, TRIP_TIMESTAMP_COLUMNS, TRUE_TOKENS)
-from tripflow.operators.row_index import FILE_COL, add_row_index, with_scan_position
+from tripflow.operators.row_index import (
+    FILE_COL, ROW_ID_COL, apply_split_offsets, is_single_partition, split_table,
+    with_scan_position)
 
 EXTRA_COL = "_extra"
 
@@ -67,11 +70,18 @@ def csv_header(spark: SparkSession, path: str, multi_line: bool | None = None) -
 
 
 def group_by_header(spark: SparkSession, paths: Sequence[str],
-                    multi_line: bool | None = None) -> list[tuple[tuple[str, ...], list[str]]]:
-    """Group files that share the same header, keeping first-seen order."""
+                    multi_line: bool | None = None,
+                    threads: int = 8) -> list[tuple[tuple[str, ...], list[str]]]:
+    """Group files that share the same header, keeping the given order.
+
+    Each header is read by a small job that touches only the file's first
+    record; the jobs run concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(paths)))) as pool:
+        headers = list(pool.map(lambda p: tuple(csv_header(spark, p, multi_line)), paths))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        groups.setdefault(tuple(csv_header(spark, p, multi_line)), []).append(p)
+    for p, h in zip(paths, headers):
+        groups.setdefault(h, []).append(p)
     return list(groups.items())
 
 
@@ -189,6 +199,19 @@ def read_csv_inferred(spark: SparkSession, path: str | Sequence[str],
         for i, c in enumerate(names)])
 
 
+def _sum_counts(rows: list, cols: list[str]) -> dict[str, tuple[str, int]]:
+    out = {}
+    for c in cols:
+        tot = [0, 0, 0, 0, 0]
+        for row in rows:
+            for i, k in enumerate(("rows", "present", "int", "num", "bool")):
+                key = f"{c}\u0001{k}"
+                if key in row:
+                    tot[i] += row[key] or 0
+        out[c] = (_decide(*tot), tot[0] - tot[1])
+    return out
+
+
 def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
                    declared_types: Mapping[str, str] = TRIP_DECLARED_TYPES,
                    timestamp_columns: Sequence[str] = TRIP_TIMESTAMP_COLUMNS,
@@ -202,8 +225,10 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
     * Declared columns get their declared type whatever the header order; a
       declared type for an absent column is ignored; an absent timestamp
       column is an error.
-    * Undeclared columns are inferred over all rows (skip that pass by naming
-      their types in ``extra_types``).
+    * Undeclared columns are inferred over all rows (skip that by naming
+      their types in ``extra_types``).  The inference counts ride on the
+      pass that counts rows per split for the index, so inference costs no
+      extra scan when an index is built.
     * Null tokens become NULL in every column, text included.
     * ``index_col`` numbers each file's lines 0..n-1 in file order.
     * ``file_name_col`` adds the file's base name.
@@ -212,7 +237,7 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
     * A value that does not convert, or a line with more fields than the
       header, fails the job when the rows are computed (write or collect).
     * ``spread`` redistributes the typed rows over the cluster after the
-      (possibly one-task-per-file) scan, so conversion and writing run in
+      (one-task-per-gzip-file) scan, so conversion and writing run in
       parallel.
     """
     ps = _as_list(paths)
@@ -222,30 +247,33 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
     groups = group_by_header(spark, ps, ml)
     declared = dict(declared_types)
     extra = dict(extra_types or {})
-    texts = []
+    known = set(declared) | set(timestamp_columns) | set(extra)
+    undeclared: list[str] = []
+    for header, _ in groups:
+        undeclared += [c for c in header if c not in known and c not in undeclared]
+    need_position = index_col is not None or file_name_col is not None
+    texts, counts = [], []
     for header, files in groups:
         missing_ts = [c for c in timestamp_columns if c not in header]
         if missing_ts:
             raise ValueError(f"missing date columns {missing_ts} in {files[0]}")
-        text = read_csv_text(spark, files, header=header, multi_line=ml,
-                             with_position=index_col is not None or file_name_col is not None)
+        text = read_csv_text(spark, files, header=header, multi_line=ml, with_position=need_position)
         text = normalize_nulls(text, list(header))
-        if index_col is not None:
-            text = add_row_index(text, index_col, single_file=len(files) == 1)
+        infer_here = [c for c in undeclared if c in header]
+        aggs = inference_aggregates(text, infer_here)
+        if index_col is not None and (aggs or not (len(files) == 1 and is_single_partition(text))):
+            splits = split_table(text, aggs)
+            if aggs:
+                counts.append(splits.agg(*[F.sum(c).alias(c) for c in splits.columns
+                                           if "\u0001" in c]).first().asDict())
+            text = apply_split_offsets(text, splits, index_col)
+        else:
+            if aggs:
+                counts.append(text.agg(*aggs).first().asDict())
+            if index_col is not None:
+                text = text.withColumn(index_col, F.col(ROW_ID_COL))
         texts.append((header, text))
-    undeclared = []
-    for header, _ in texts:
-        for c in header:
-            if (c not in declared and c not in timestamp_columns and c not in extra
-                    and c not in undeclared):
-                undeclared.append(c)
-    inferred: dict[str, str] = {}
-    for c in undeclared:
-        parts = [t.select(c) for h, t in texts if c in h]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        inferred[c] = infer_column_types(union, [c])[c][0]
+    inferred = {c: t for c, (t, _) in _sum_counts(counts, undeclared).items()}
     types = {**declared, **{c: "timestamp_ntz" for c in timestamp_columns}, **extra, **inferred}
     frames = []
     for header, text in texts:
