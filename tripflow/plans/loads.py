@@ -39,13 +39,13 @@ def _check_chunksize(chunksize: int) -> int:
 
 
 def month_frame(spark: SparkSession, feed_dir: str, year: int, month: int,
-                spread: bool = True) -> DataFrame:
+                spread: bool | None = None) -> DataFrame:
     """Typed trips of one monthly file with its file-order ``index`` first."""
     return read_csv_typed(spark, monthly_file_path(feed_dir, year, check_month(month)),
                           spread=spread)
 
 
-def months_frame(spark: SparkSession, paths: Sequence[str], spread: bool = True) -> DataFrame:
+def months_frame(spark: SparkSession, paths: Sequence[str], spread: bool | None = None) -> DataFrame:
     """Typed trips of several monthly files, each with file_month and its own index."""
     df = read_csv_typed(spark, list(paths), file_name_col="_file", spread=spread)
     cols = [c for c in df.columns if c not in ("_file", "index")]

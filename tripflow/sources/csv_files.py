@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import (
-    boolean_value, integer_value, normalize_nulls, strict_cast)
+    boolean_value, normalize_nulls, strict_cast)
 from tripflow.functions.trip_schema import (
     FALSE_TOKENS, TRIP_DECLARED_TYPES, TRIP_TIMESTAMP_COLUMNS, TRUE_TOKENS)
 from tripflow.operators.row_index import (
@@ -109,10 +109,6 @@ def read_csv_text(spark: SparkSession, paths: str | Sequence[str],
     return with_scan_position(df) if with_position else df
 
 
-def _is_integer_text(c: Column) -> Column:
-    return c.rlike(r"^\s*[+-]?[0-9]+\s*$")
-
-
 def inference_aggregates(df: DataFrame, columns: Iterable[str]) -> list[Column]:
     """Aggregates that decide each column's inferred type (see infer_column_types)."""
     aggs = []
@@ -121,7 +117,7 @@ def inference_aggregates(df: DataFrame, columns: Iterable[str]) -> list[Column]:
         aggs += [
             F.count(F.lit(1)).alias(f"{c}\u0001rows"),
             F.count(v).alias(f"{c}\u0001present"),
-            F.count(F.when(_is_integer_text(v) & integer_value(v).isNotNull(), 1)).alias(f"{c}\u0001int"),
+            F.count(v.try_cast("bigint")).alias(f"{c}\u0001int"),
             F.count(v.try_cast("double")).alias(f"{c}\u0001num"),
             F.count(boolean_value(v)).alias(f"{c}\u0001bool"),
         ]
@@ -219,7 +215,7 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
                    file_name_col: str | None = None,
                    multi_line: bool | None = None,
                    extra_types: Mapping[str, str] | None = None,
-                   spread: bool = False) -> DataFrame:
+                   spread: bool | None = None) -> DataFrame:
     """Read headered CSV files with types bound by column name.
 
     * Declared columns get their declared type whatever the header order; a
@@ -238,7 +234,8 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
       header, fails the job when the rows are computed (write or collect).
     * ``spread`` redistributes the typed rows over the cluster after the
       (one-task-per-gzip-file) scan, so conversion and writing run in
-      parallel.
+      parallel; by default only when few large files are read
+      (:func:`wants_spread`).
     """
     ps = _as_list(paths)
     if not ps:
@@ -261,7 +258,8 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
         text = normalize_nulls(text, list(header))
         infer_here = [c for c in undeclared if c in header]
         aggs = inference_aggregates(text, infer_here)
-        if index_col is not None and (aggs or not (len(files) == 1 and is_single_partition(text))):
+        one_task = len(files) == 1 and is_single_partition(text)
+        if index_col is not None and not one_task:
             splits = split_table(text, aggs)
             if aggs:
                 counts.append(splits.agg(*[F.sum(c).alias(c) for c in splits.columns
@@ -293,7 +291,27 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
+    if spread is None:
+        spread = wants_spread(spark, ps)
     if spread:
         n = spark.sparkContext.defaultParallelism
         out = out.repartition(n, index_col) if index_col else out.repartition(n)
     return out
+
+
+# Input size above which a scan of fewer files than cores is redistributed.
+SPREAD_MIN_BYTES = 256 * 1024 * 1024
+
+
+def wants_spread(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """True when few, large files would leave most cores idle after the scan.
+
+    Gzip files are read by one task each; with fewer files than cores and
+    enough bytes, converting and writing in parallel repays a shuffle.  File
+    sizes come from a listing (no content is read).
+    """
+    if len(paths) >= spark.sparkContext.defaultParallelism:
+        return False
+    sizes = (spark.read.format("binaryFile").load(list(paths)).select("length")
+             .agg(F.sum("length")).first()[0] or 0)
+    return sizes >= SPREAD_MIN_BYTES
