@@ -242,3 +242,12 @@ def test_fetch_remote_files_copies_and_records_failures(spark, feed):
     again = {r.url: r for r in fetch_remote_files(listing, dest, mirror=mirror).collect()}
     assert again["https://h/r//a.csv.gz"].path == ok.path
     assert not [f for f in os.listdir(os.path.dirname(ok.path)) if ".part-" in f]
+
+
+def test_jdbc_address_keeps_the_password_out():
+    from tripflow.sinks.jdbc import JdbcTarget
+    # made-up credentials for the test
+    t = JdbcTarget(user="loader", password="p@ss:word/1")
+    assert t.url() == "jdbc:postgresql://localhost:5432/ny_taxi"
+    assert "p@ss" not in t.url() and t.properties()["password"] == "p@ss:word/1"
+    assert t.properties(batchsize=300)["batchsize"] == "300"

@@ -24,6 +24,7 @@ from tripflow.functions.trip_schema import (
 from tripflow.operators.profile import (
     chunk_counts_from_index, chunk_counts_from_total, ddl_preview)
 from tripflow.operators.row_index import add_row_index
+from tripflow.sinks.jdbc import JdbcTarget, replace_jdbc_table
 from tripflow.sinks.tables import (
     append_table, create_empty_table, create_table_as, replace_table, write_parquet)
 from tripflow.sources.csv_files import (
@@ -141,6 +142,19 @@ def table_ddl_preview(spark: SparkSession, feed_dir: str, year: int, month: int)
     return ddl_preview(month_frame(spark, feed_dir, year, month, spread=False))
 
 
+def load_month_to_database(spark: SparkSession, feed_dir: str, target: JdbcTarget,
+                           year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH,
+                           target_table: str = DEFAULT_TARGET_TABLE,
+                           chunksize: int = DEFAULT_CHUNKSIZE) -> DataFrame:
+    """Replace a database table with one month's typed trips (index first), read back.
+
+    ``chunksize`` is the insert batch size.  See :mod:`tripflow.sinks.jdbc`.
+    """
+    _check_chunksize(chunksize)
+    return replace_jdbc_table(month_frame(spark, feed_dir, year, month), target, target_table,
+                              batchsize=chunksize)
+
+
 # ----------------------------------------------------- many months
 def month_range(first: tuple[int, int], last: tuple[int, int]) -> list[tuple[int, int]]:
     """Inclusive list of (year, month) from ``first`` to ``last``."""
