@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tripflow.functions.columns import file_month
 from tripflow.operators.lookup import attach_zone
 from tripflow.operators.regression import grouped_line_fit
-from tripflow.session import bounded_broadcast
 from tripflow.sources.tables import trips as read_trips
 from tripflow.sources.tables import zones as read_zones
 
@@ -128,8 +127,8 @@ def trip_duration_model(trips: DataFrame, zones: DataFrame, num_trees: int = 30,
     """Random-forest regression of trip duration, scored on the latest month.
 
     Zone effects enter as each pickup and dropoff zone's pace and mean
-    duration over the training months (aggregates joined back by
-    broadcast), plus the pickup borough; trees are grown in parallel over
+    duration over the training months (small aggregates that adaptive
+    execution broadcasts back), plus the pickup borough; trees are grown in parallel over
     the partitions.  Returns RMSE, MAE and R2 per split next to a baseline
     that predicts the training mean.
     """
@@ -142,10 +141,10 @@ def trip_duration_model(trips: DataFrame, zones: DataFrame, num_trees: int = 30,
                            [("Borough", "pu_borough")])
     codes = boroughs.select("pu_borough").distinct().select(
         "pu_borough", F.dense_rank().over(Window.orderBy("pu_borough")).cast("double").alias("borough_code"))
-    feats = (data.join(bounded_broadcast(pu), "PULocationID", "left")
-             .join(bounded_broadcast(do), "DOLocationID", "left")
-             .join(bounded_broadcast(boroughs), "PULocationID", "left")
-             .join(bounded_broadcast(codes), "pu_borough", "left")
+    feats = (data.join(pu, "PULocationID", "left")
+             .join(do, "DOLocationID", "left")
+             .join(boroughs, "PULocationID", "left")
+             .join(codes, "pu_borough", "left")
              .na.fill(0.0, ["pu_pace", "pu_mean", "do_pace", "do_mean", "borough_code"]))
     assembler = VectorAssembler(inputCols=["distance", "hour", "dow", "pu_pace", "pu_mean",
                                            "do_pace", "do_mean", "borough_code"],
@@ -195,7 +194,7 @@ def hourly_rates(trips: DataFrame) -> DataFrame:
         F.hour("tpep_pickup_datetime").cast("bigint").alias("hour"),
     ).agg(F.count(F.lit(1)).alias("n"))
     days = _weekday_hours(counts.select("file_month").distinct())
-    return counts.join(bounded_broadcast(days), ["file_month", "day_of_week"]).select(
+    return counts.join(days, ["file_month", "day_of_week"]).select(
         "file_month", "PULocationID", "day_of_week", "hour", (F.col("n") / F.col("n_days")).alias("rate"))
 
 
@@ -227,7 +226,8 @@ def demand_forecast(trips: DataFrame, through_month: str | None = None,
     slots = recent.groupBy("PULocationID", "day_of_week", "hour").agg(
         (F.sum(F.col("rate") * w[F.col("file_month")]) / F.lit(total_w)).alias("expected_hourly"))
     days = _weekday_hours(trips.sparkSession.createDataFrame([(target,)], "file_month string"))
-    return slots.join(bounded_broadcast(days.select("day_of_week", "n_days")), "day_of_week").select(
+    # days holds at most seven rows (one per weekday of the target month).
+    return slots.join(F.broadcast(days.select("day_of_week", "n_days")), "day_of_week").select(
         F.lit(target).alias("forecast_month"), "PULocationID", "day_of_week", "hour",
         "expected_hourly", (F.col("expected_hourly") * F.col("n_days")).alias("expected_month"))
 
