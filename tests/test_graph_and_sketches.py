@@ -127,3 +127,31 @@ def test_heavy_hitters_exact_on_small_input(spark, small_dir):
             assert k in got
     for k, c in got.items():
         assert exact[k] >= 0.005 * n and abs(c - exact[k]) <= 0.002 * n
+
+
+def test_zone_speed_profile_within_rank_bounds(spark, odd_dir):
+    con = duck(odd_dir)
+    speeds, counts = {}, {}
+    for z, h, mph in con.execute(
+            "SELECT PULocationID, hour(tpep_pickup_datetime), "
+            "CASE WHEN epoch(tpep_dropoff_datetime) > epoch(tpep_pickup_datetime) AND trip_distance > 0 "
+            "THEN trip_distance / ((epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime)) / 3600.0) END "
+            "FROM trip_records").fetchall():
+        counts[(z, h)] = counts.get((z, h), 0) + 1
+        if mph is not None:
+            speeds.setdefault((z, h), []).append(mph)
+    rows = sketches.zone_speed_profile_job(spark, odd_dir).collect()
+    assert len(rows) == len(counts)
+    for r in rows:
+        key = (r.PULocationID, r.hour)
+        assert r.n_trips == counts[key]
+        vals = sorted(speeds.get(key, []))
+        assert r.n_timed == len(vals)
+        if not vals:
+            assert r.median_mph is None
+            continue
+        n = len(vals)
+        for q, v in ((0.5, r.median_mph), (0.9, r.p90_mph)):
+            lo = sum(1 for x in vals if x < v - 1e-9) + 1
+            hi = sum(1 for x in vals if x <= v + 1e-9)
+            assert lo - 0.01 * n - 1 <= math.ceil(q * n) <= hi + 0.01 * n + 1

@@ -205,14 +205,19 @@ def negative_amount_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------- total mismatches
-def total_mismatch_trips(trips: DataFrame) -> DataFrame:
-    """Rows whose total (in cents) differs from the sum of its parts, or has no total."""
+def parts_cents(trips: DataFrame) -> F.Column:
+    """Sum of the cents of a trip's amount parts, a missing part counting 0."""
     parts = None
     for c in TRIP_AMOUNT_PARTS:
         term = F.coalesce(cents(c), F.lit(0).cast("bigint")) if c in trips.columns else F.lit(0)
         parts = term if parts is None else parts + term
+    return parts.cast("bigint")
+
+
+def total_mismatch_trips(trips: DataFrame) -> DataFrame:
+    """Rows whose total (in cents) differs from the sum of its parts, or has no total."""
     t = trips.select("line_id", cents("total_amount").alias("total_cents"),
-                     parts.cast("bigint").alias("parts_cents"))
+                     parts_cents(trips).alias("parts_cents"))
     return t.where(F.col("total_cents").isNull() | (F.col("total_cents") != F.col("parts_cents"))
                    ).withColumn("diff_cents", F.col("total_cents") - F.col("parts_cents"))
 
@@ -261,3 +266,68 @@ FROM l FULL OUTER JOIN r ON l.file_month = r.file_month
 def manifest_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest_reconciliation(read_table(spark, tables_dir, "feed_manifest"),
                                    read_trips(spark, tables_dir))
+
+
+# ------------------------------------------------- quality by provider
+def vendor_data_quality(trips: DataFrame) -> DataFrame:
+    """Per file month and provider: rows and the shares of unrecorded rows (payment
+    type 0), repeated lines (copies beyond the first), pickups outside the file's
+    month and totals that differ from their parts.
+
+    Two aggregations over the trips - the per-provider counts, and the
+    whole-row grouping that finds copies (partially aggregated, so large
+    groups of copies collapse map-side) - joined on the small results.
+    """
+    fm = file_month("source_file")
+    start = month_start(fm)
+    p = F.col("tpep_pickup_datetime")
+    outside = (p < start) | (p >= F.timestamp_add("MONTH", F.lit(1), start))
+    mismatch = cents("total_amount").isNull() | (cents("total_amount") != parts_cents(trips))
+    base = trips.groupBy(fm.alias("file_month"), "VendorID").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        _count_if(F.col("payment_type") == 0).alias("n_unrecorded"),
+        _count_if(outside).alias("n_outside"),
+        _count_if(mismatch).alias("n_mismatch"))
+    keys = [c for c in trips.columns if c != "line_id"]
+    copies = trips.groupBy(*keys).agg((F.count(F.lit(1)) - 1).alias("_beyond_first")).where(
+        F.col("_beyond_first") > 0).groupBy(fm.alias("file_month"), F.col("VendorID").alias("_v")).agg(
+        F.sum("_beyond_first").alias("n_repeats"))
+    j = base.join(copies, (base["file_month"] == copies["file_month"])
+                  & base["VendorID"].eqNullSafe(copies["_v"]), "left").drop(copies["file_month"])
+    n = F.col("n_rows")
+    return j.select(
+        "file_month", "VendorID", "n_rows",
+        (F.col("n_unrecorded") / n).alias("unrecorded_share"),
+        (F.coalesce("n_repeats", F.lit(0)) / n).alias("repeat_share"),
+        (F.col("n_outside") / n).alias("outside_month_share"),
+        (F.col("n_mismatch") / n).alias("mismatch_share"))
+
+
+VENDOR_DATA_QUALITY_SQL = f"""
+WITH t AS (SELECT *, {FM_SQL} AS fm, CAST({FM_SQL} || '-01' AS TIMESTAMP) AS s,
+                  CAST(round(total_amount * 100) AS BIGINT) AS tc,
+                  CAST(""" + " + ".join(
+    f"coalesce(CAST(round({c} * 100) AS BIGINT), 0)" for c in TRIP_AMOUNT_PARTS) + f""" AS BIGINT) AS pc
+           FROM trip_records),
+     b AS (SELECT fm, VendorID, count(*) AS n_rows,
+                  count(*) FILTER (WHERE payment_type = 0) AS n_unrecorded,
+                  count(*) FILTER (WHERE tpep_pickup_datetime < s
+                                   OR tpep_pickup_datetime >= s + INTERVAL 1 MONTH) AS n_outside,
+                  count(*) FILTER (WHERE tc IS NULL OR tc <> pc) AS n_mismatch
+           FROM t GROUP BY 1, 2),
+     c AS (SELECT {FM_SQL} AS fm, VendorID, sum(n - 1) AS n_repeats FROM (
+             SELECT source_file, VendorID, count(*) AS n FROM trip_records
+             GROUP BY source_file, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+                      passenger_count, trip_distance, RatecodeID, store_and_fwd_flag, PULocationID,
+                      DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount,
+                      tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,
+                      airport_fee) GROUP BY 1, 2)
+SELECT b.fm AS file_month, b.VendorID, n_rows, n_unrecorded / n_rows AS unrecorded_share,
+       coalesce(n_repeats, 0) / n_rows AS repeat_share, n_outside / n_rows AS outside_month_share,
+       n_mismatch / n_rows AS mismatch_share
+FROM b LEFT JOIN c ON b.fm = c.fm AND b.VendorID IS NOT DISTINCT FROM c.VendorID
+"""
+
+
+def vendor_data_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vendor_data_quality(read_trips(spark, tables_dir))

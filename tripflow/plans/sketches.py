@@ -61,3 +61,25 @@ def heavy_hitter_zone_pairs(trips: DataFrame, support: float = 0.01) -> DataFram
 
 def heavy_hitter_zone_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_hitter_zone_pairs(read_trips(spark, tables_dir))
+
+
+def zone_speed_profile(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Median and 90th percentile speed (mph) per pickup zone and hour of day.
+
+    Speed is trip_distance over the metered time, for trips with positive
+    distance and duration (``n_timed``); ``n_trips`` counts all rows.  Slow
+    zones and hours show congestion; absurd speeds show broken meters.
+    """
+    secs = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    timed = (secs > 0) & (F.col("trip_distance") > 0)
+    mph = F.when(timed, F.col("trip_distance") / (secs / F.lit(3600.0)))
+    q = F.percentile_approx(mph, [0.5, 0.9], accuracy)
+    return trips.groupBy(
+        "PULocationID", F.hour("tpep_pickup_datetime").cast("bigint").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("n_trips"), F.count(mph).alias("n_timed"), q.alias("q")).select(
+        "PULocationID", "hour", "n_trips", "n_timed",
+        F.col("q")[0].alias("median_mph"), F.col("q")[1].alias("p90_mph"))
+
+
+def zone_speed_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_speed_profile(read_trips(spark, tables_dir))
