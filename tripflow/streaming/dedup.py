@@ -1,15 +1,17 @@
 """Drop repeated trip lines from trips arriving as a stream, in line-id order.
 
-Each micro-batch first keeps, per group of identical lines (all columns but
-the line id), the line with the smallest id, then removes groups already
-passed on by earlier batches by an anti-join against the sink itself.  The
-sink is partitioned by source file and batch id: repeats can only occur
-within one file, so a batch only reads back the partitions of its own files
-and of earlier batches.  Replaying a batch overwrites exactly the partitions
-it wrote, so a restart never emits a row twice.
-
-The first occurrence is the smallest id because trips arrive in line-id
-order; state is the kept rows themselves, not an in-memory key set.
+A streaming aggregation keyed by the whole row (every column but the line
+id; NULL equals NULL) keeps, in the state store, each distinct row's first
+and last line id.  In update mode every micro-batch emits the rows it
+touched.  Because trips arrive in line-id order, a row is new in batch k
+exactly when its first line id is larger than every line id of earlier
+batches; a tiny log keeps the largest line id of each batch.  New rows are
+written under their batch id, so replaying a batch after a failure
+overwrites exactly its own output and a restart never emits a row twice.
+
+Work per batch grows with the batch, not with the history.  The state holds
+one entry per distinct row; for large streams configure the RocksDB state
+store provider (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -21,38 +23,44 @@ from pyspark.sql import functions as F
 
 from tripflow.streaming.common import read_if_exists, run_available
 
+LAST_COL = "_last_line"
+
+
+def first_lines(stream: DataFrame, id_col: str = "line_id") -> DataFrame:
+    """Streaming plan: each distinct row with its first and last line id so far."""
+    keys = [c for c in stream.columns if c != id_col]
+    return stream.groupBy(*keys).agg(F.min(id_col).alias(id_col), F.max(id_col).alias(LAST_COL))
 
-def _dedup_batch(sink_dir: str, id_col: str, part_col: str, columns: Sequence[str]):
-    keys = [c for c in columns if c != id_col]
 
+def _emit_new(sink_dir: str, log_dir: str, columns: Sequence[str], id_col: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = batch.groupBy(*keys).agg(F.min(id_col).alias(id_col))
-        files = [r[0] for r in first.select(part_col).distinct().collect()]
-        if not files:
-            return
-        prior = read_if_exists(spark, sink_dir)
-        if prior is not None:
-            seen = prior.where((F.col("batch_id") < batch_id) & F.col(part_col).isin(files)).select(*keys)
-            cond = [first[c].eqNullSafe(seen[c]) for c in keys]
-            first = first.join(seen, cond, "left_anti")
-        (first.select(*columns).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part_col, "batch_id").parquet(sink_dir))
+        log = read_if_exists(spark, log_dir)
+        seen_up_to = None
+        if log is not None:
+            seen_up_to = log.where(F.col("batch_id") < batch_id).agg(F.max("high")).first()[0]
+        batch = batch.persist()
+        high = batch.agg(F.max(LAST_COL)).first()[0]
+        new = batch if seen_up_to is None else batch.where(F.col(id_col) > F.lit(seen_up_to))
+        new.select(*columns).write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
+        batch.unpersist()
+        spark.createDataFrame([(high if high is not None else seen_up_to,)], "high bigint").write.mode(
+            "overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
     return process
 
 
 def run_stream_dedup(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_dir: str,
-                     id_col: str = "line_id", part_col: str = "source_file",
-                     max_files_per_trigger: int | None = 1) -> None:
+                     id_col: str = "line_id", max_files_per_trigger: int | None = 1,
+                     log_dir: str | None = None) -> None:
     """Process every trip file now in ``source_dir`` (oldest first) and stop."""
     schema = spark.read.parquet(source_dir).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
-    run_available(stream.writeStream.foreachBatch(
-        _dedup_batch(sink_dir, id_col, part_col, schema.fieldNames())), checkpoint_dir)
+    log = log_dir or f"{checkpoint_dir.rstrip('/')}_batches"
+    run_available(first_lines(stream, id_col).writeStream.outputMode("update").foreachBatch(
+        _emit_new(sink_dir, log, schema.fieldNames(), id_col)), checkpoint_dir)
 
 
 def kept_rows(spark: SparkSession, sink_dir: str, columns: Sequence[str]) -> DataFrame:
