@@ -58,11 +58,11 @@ def _bad_value(name: str, type_name: str, raw: Column) -> Column:
 def integer_value(raw: Column) -> Column:
     """Text read as a 64-bit integer; accepts ``1.0`` and ``1e3``, NULL otherwise.
 
-    Plain integer text converts directly; other text goes through a wide
-    decimal, so values above 2**53 stay exact.
+    The text goes through a wide decimal (a cheap parse, unlike a failing
+    integer cast), so values above 2**53 stay exact.
     """
     d = raw.try_cast("decimal(38,18)")
-    return F.coalesce(raw.try_cast("bigint"), F.when(d == F.floor(d), d.try_cast("bigint")))
+    return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
 def double_value(raw: Column) -> Column:

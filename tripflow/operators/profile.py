@@ -67,6 +67,14 @@ def chunk_counts_from_total(df_total: DataFrame, chunksize: int, total_col: str
     return chunks.select("chunk_id", F.least(n, total - F.col("chunk_id") * n).alias("n_rows"))
 
 
+def with_chunk_id(df: DataFrame, chunksize: int, index_col: str = "index",
+                  chunk_col: str = "chunk_id") -> DataFrame:
+    """Number consecutive runs of ``chunksize`` lines: chunk_id = index div chunksize."""
+    if chunksize < 1:
+        raise ValueError("chunksize must be at least 1")
+    return df.withColumn(chunk_col, F.floor(F.col(index_col) / F.lit(int(chunksize))).cast("bigint"))
+
+
 def chunk_counts_from_index(df: DataFrame, chunksize: int, index_col: str = "index") -> DataFrame:
     """Rows per chunk computed from an existing file-order index."""
     if chunksize < 1:

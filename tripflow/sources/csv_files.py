@@ -36,6 +36,11 @@ from tripflow.operators.row_index import (
 
 EXTRA_COL = "_extra"
 
+# Text the reader takes for a 64-bit integer when inferring a type.
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# Text that may be a floating-point number (decimal, exponent or infinity).
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$|^\s*[+-]?(?i:inf|infinity)\s*$"
+
 # Options that make Spark's CSV reader behave like the loader's: RFC 4180
 # quoting ("" inside quotes), blanks kept, empty fields NULL.
 CSV_READ_OPTIONS: dict[str, str] = {
@@ -117,8 +122,8 @@ def inference_aggregates(df: DataFrame, columns: Iterable[str]) -> list[Column]:
         aggs += [
             F.count(F.lit(1)).alias(f"{c}\u0001rows"),
             F.count(v).alias(f"{c}\u0001present"),
-            F.count(v.try_cast("bigint")).alias(f"{c}\u0001int"),
-            F.count(v.try_cast("double")).alias(f"{c}\u0001num"),
+            F.count(F.when(v.rlike(INTEGER_TEXT), v.try_cast("bigint"))).alias(f"{c}\u0001int"),
+            F.count(F.when(v.rlike(NUMBER_TEXT), v.try_cast("double"))).alias(f"{c}\u0001num"),
             F.count(boolean_value(v)).alias(f"{c}\u0001bool"),
         ]
     return aggs
