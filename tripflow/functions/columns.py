@@ -92,8 +92,7 @@ def strict_cast(raw: Column | str, name: str, type_name: str) -> Column:
         v = boolean_value(r)
     else:
         raise ValueError(f"unsupported type {type_name}")
-    return F.when(r.isNull(), F.lit(None).cast(type_name)).when(
-        v.isNotNull(), v).otherwise(_bad_value(name, type_name, r).cast(type_name))
+    return F.coalesce(v, F.when(r.isNotNull(), _bad_value(name, type_name, r).cast(type_name)))
 
 
 def boolean_value(raw: Column) -> Column:
