@@ -221,6 +221,10 @@ def test_directory_text_scan(spark):
     os.makedirs(os.path.join(d, "sub"))
     with open(os.path.join(d, "sub", "inner.txt"), "w") as fh:
         fh.write("inner")
+    same_name = os.path.join(d, os.path.basename(d))
+    os.makedirs(same_name)
+    with open(os.path.join(same_name, "nested.txt"), "w") as fh:
+        fh.write("nested")
     got = {r.name: r.content for r in directory_text_scan(spark, d).collect()}
     assert got == {"file1.txt": "Hello from host\n", "crlf.txt": "a\r\nb  \r\n", "uni.txt": "zoné ✓"}
 
@@ -251,3 +255,24 @@ def test_jdbc_address_keeps_the_password_out():
     assert t.url() == "jdbc:postgresql://localhost:5432/ny_taxi"
     assert "p@ss" not in t.url() and t.properties()["password"] == "p@ss:word/1"
     assert t.properties(batchsize=300)["batchsize"] == "300"
+
+
+def test_run_ingest_counts_and_stops_when_the_month_fails(spark, feed):
+    zdir = tempfile.mkdtemp(prefix="tripflow-zones-")
+    zone_file = write_csv(f"{zdir}/zones.csv", ["LocationID", "Borough", "Zone", "service_zone"], [
+        {"LocationID": "1", "Borough": "Central", "Zone": "Park  ", "service_zone": "Yellow Zone"},
+        {"LocationID": "2", "Borough": "N/A", "Zone": "Outside", "service_zone": "N/A"}])
+    name = f"ri_{uuid.uuid4().hex[:8]}"
+    out = {r.table_name: r.n_rows for r in loads.run_ingest(
+        spark, feed, zone_file, database=name, year=2024, month=2).collect()}
+    assert out == {"yellow_taxi_data": n_lines(2024, 2), "taxi_zones": 2}
+    again = {r.table_name: r.n_rows for r in loads.run_ingest(
+        spark, feed, zone_file, database=name, year=2024, month=2).collect()}
+    assert again == out
+    zones = {r.LocationID: (r.Borough, r.Zone, r.service_zone)
+             for r in spark.table(f"{name}.taxi_zones").collect()}
+    assert zones == {1: ("Central", "Park  ", "Yellow Zone"), 2: (None, "Outside", None)}
+    other = f"ri_{uuid.uuid4().hex[:8]}"
+    with pytest.raises(Exception):
+        loads.run_ingest(spark, feed, zone_file, database=other, year=2021, month=1)
+    assert not spark.catalog.tableExists(f"{other}.taxi_zones")

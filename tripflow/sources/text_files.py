@@ -20,7 +20,12 @@ def directory_text_scan(spark: SparkSession, folder: str,
              .select("path", "content"))
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     parent = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    leaf = F.regexp_extract(F.lit(base), r"([^/]*)$", 1)
-    top_level = F.regexp_extract(parent, r"([^/]*)$", 1) == leaf
+    top_level = _path_part(parent) == _path_part(F.lit(base))
     return files.where(top_level & ~name.isin(list(exclude))).select(
         name.alias("name"), F.decode("content", "UTF-8").alias("content"))
+
+
+def _path_part(uri: F.Column) -> F.Column:
+    """The path of a file URI or plain path: scheme and authority removed, one leading slash."""
+    no_scheme = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.regexp_replace(no_scheme, r"^/+", "/")
