@@ -254,28 +254,37 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
     for header, _ in groups:
         undeclared += [c for c in header if c not in known and c not in undeclared]
     need_position = index_col is not None or file_name_col is not None
-    texts, counts = [], []
     for header, files in groups:
         missing_ts = [c for c in timestamp_columns if c not in header]
         if missing_ts:
             raise ValueError(f"missing date columns {missing_ts} in {files[0]}")
+
+    def prepare(group):
+        header, files = group
         text = read_csv_text(spark, files, header=header, multi_line=ml, with_position=need_position)
         text = normalize_nulls(text, list(header))
         infer_here = [c for c in undeclared if c in header]
         aggs = inference_aggregates(text, infer_here)
         one_task = len(files) == 1 and is_single_partition(text)
+        count = None
         if index_col is not None and not one_task:
             splits = split_table(text, aggs)
             if aggs:
-                counts.append(splits.agg(*[F.sum(c).alias(c) for c in splits.columns
-                                           if "\u0001" in c]).first().asDict())
+                count = splits.agg(*[F.sum(c).alias(c) for c in splits.columns
+                                     if "\u0001" in c]).first().asDict()
             text = apply_split_offsets(text, splits, index_col)
         else:
             if aggs:
-                counts.append(text.agg(*aggs).first().asDict())
+                count = text.agg(*aggs).first().asDict()
             if index_col is not None:
                 text = text.withColumn(index_col, F.col(ROW_ID_COL))
-        texts.append((header, text))
+        return (header, text), count
+
+    # Groups are prepared concurrently: their passes are independent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(groups)))) as pool:
+        prepared = list(pool.map(prepare, groups))
+    texts = [t for t, _ in prepared]
+    counts = [c for _, c in prepared if c is not None]
     inferred = {c: t for c, (t, _) in _sum_counts(counts, undeclared).items()}
     types = {**declared, **{c: "timestamp_ntz" for c in timestamp_columns}, **extra, **inferred}
     frames = []
