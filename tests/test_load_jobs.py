@@ -181,13 +181,13 @@ def test_validate_trip_file_reports_bad_fields(spark):
     rows = [trip_line(0), trip_line(1, VendorID="1.0", RatecodeID="2e1"),
             trip_line(2, passenger_count="1.5", fare_amount="ten"),
             trip_line(3, tpep_dropoff_datetime="2024-01-01T00:00:00", store_and_fwd_flag="NA"),
-            trip_line(4, payment_type="NaN")]
+            trip_line(4, payment_type="NaN", tip_amount="1.5d", extra="2.5e-1")]
     long_line = ",".join(trip_line(5)[c] for c in TRIP_HEADER) + ',"x,y",z'
     path = write_csv(f"{d}/{monthly_file_name(2024, 1)}", TRIP_HEADER, rows, raw_lines=[long_line])
     got = sorted(tuple(r) for r in loads.validate_trip_file(spark, path).collect())
     assert got == [(2, "fare_amount", "ten"), (2, "passenger_count", "1.5"),
                    (3, "tpep_dropoff_datetime", "2024-01-01T00:00:00"),
-                   (5, "_extra", '"x,y",z')]
+                   (4, "tip_amount", "1.5d"), (5, "_extra", '"x,y",z')]
 
 
 def test_ddl_preview_of_typed_month(spark, feed):

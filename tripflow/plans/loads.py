@@ -28,7 +28,7 @@ from tripflow.sinks.jdbc import JdbcTarget, replace_jdbc_table
 from tripflow.sinks.tables import (
     append_table, create_empty_table, create_table_as, replace_table, write_parquet)
 from tripflow.sources.csv_files import (
-    EXTRA_COL, csv_header, read_csv_inferred, read_csv_text, read_csv_typed)
+    EXTRA_COL, NUMBER_TEXT, csv_header, read_csv_inferred, read_csv_text, read_csv_typed)
 
 MONTH_FILE_GLOB = "yellow_tripdata_*-*.csv.gz"
 
@@ -362,7 +362,7 @@ def validate_trip_file(spark: SparkSession, path: str) -> DataFrame:
         if c in _INTEGER_TYPES:
             bad = v.isNotNull() & integer_value(v).isNull()
         elif c in _DOUBLE_TYPES:
-            bad = v.isNotNull() & v.try_cast("double").isNull()
+            bad = v.isNotNull() & (~v.rlike(NUMBER_TEXT) | v.try_cast("double").isNull())
         elif c in TRIP_TIMESTAMP_COLUMNS:
             bad = v.isNotNull() & (~v.rlike(_TS_TEXT) | v.try_cast("timestamp_ntz").isNull())
         else:
