@@ -51,20 +51,20 @@ def ddl_preview(df: DataFrame, drop: tuple[str, ...] = ("index",)) -> DataFrame:
         rows, "ordinal bigint, column_name string, sql_type string, nullable boolean")
 
 
-def chunk_counts_from_total(df_total: DataFrame, chunksize: int, total_col: str = "n") -> DataFrame:
+def chunk_counts_from_total(spark, total: int, chunksize: int) -> DataFrame:
     """Rows per chunk of ``chunksize`` consecutive lines, given the line total.
 
-    Chunk k holds lines k*n .. k*n+n-1, so only the total is needed: the
-    chunk rows are generated from one aggregate row.
+    Chunk k holds lines k*n .. k*n+n-1, so only the total is needed.  The
+    chunk rows come from ``spark.range`` and are spread over the cluster
+    however many chunks there are.
     """
     if chunksize < 1:
         raise ValueError("chunksize must be at least 1")
-    n = F.lit(int(chunksize)).cast("bigint")
-    total = F.col(total_col)
-    last = F.ceil(total / n).cast("bigint") - 1
-    chunks = df_total.where(total > 0).select(
-        total, F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("chunk_id"))
-    return chunks.select("chunk_id", F.least(n, total - F.col("chunk_id") * n).alias("n_rows"))
+    n = int(chunksize)
+    n_chunks = -(-int(total) // n)
+    ids = spark.range(0, n_chunks)
+    return ids.select(F.col("id").alias("chunk_id"),
+                      F.least(F.lit(n).cast("bigint"), F.lit(int(total)) - F.col("id") * n).alias("n_rows"))
 
 
 def with_chunk_id(df: DataFrame, chunksize: int, index_col: str = "index",

@@ -133,8 +133,7 @@ def chunk_counts(spark: SparkSession, feed_dir: str, year: int, month: int,
     """Rows per chunk of one monthly file, from a count of its data lines (nothing loaded)."""
     _check_chunksize(chunksize)
     path = monthly_file_path(feed_dir, year, check_month(month))
-    total = read_csv_text(spark, path).agg(F.count(F.lit(1)).alias("n"))
-    return chunk_counts_from_total(total, chunksize)
+    return chunk_counts_from_total(spark, read_csv_text(spark, path).count(), chunksize)
 
 
 def table_ddl_preview(spark: SparkSession, feed_dir: str, year: int, month: int) -> DataFrame:
