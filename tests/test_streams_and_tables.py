@@ -149,3 +149,21 @@ def test_demand_forecast_backtest_beats_zero(spark, small_dir):
     err = joined.agg(F.avg(F.abs(F.col("p") - F.col("a")))).first()[0]
     zero = joined.agg(F.avg(F.abs(F.col("a")))).first()[0]
     assert err < 0.5 * zero
+
+
+def test_replayed_file_batch_changes_nothing(spark):
+    from tripflow.streaming.file_ingest import _load_batch
+    work = tempfile.mkdtemp(prefix="tripflow-replay-")
+    paths = []
+    for m, n in ((1, 5), (2, 3)):
+        paths.append(write_csv(f"{work}/src/{monthly_file_name(2024, m)}", TRIP_HEADER,
+                               [trip_line(i) for i in range(n)]))
+    batch = spark.createDataFrame([(p,) for p in paths], "path string")
+    load = _load_batch(f"{work}/trips", f"{work}/log")
+    load(batch, 0)
+    first = sorted(tuple(r) for r in ingested_trips(spark, f"{work}/trips").collect())
+    load(batch, 0)
+    assert sorted(tuple(r) for r in ingested_trips(spark, f"{work}/trips").collect()) == first
+    load(batch, 1)
+    assert sorted(tuple(r) for r in ingested_trips(spark, f"{work}/trips").collect()) == first
+    assert len(first) == 8
