@@ -156,3 +156,21 @@ def test_session_time_zone_does_not_shift_timestamps(spark, tmp):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert v == "2021-03-14 02:30:00"
+
+
+def test_large_gzip_files_each_in_own_partition_are_indexed_in_one_pass(spark, tmp):
+    paths = [write_csv(f"{tmp}/{monthly_file_name(2024, m)}", TRIP_HEADER,
+                       [trip_line(i, fare_amount=str(i)) for i in range(3000 + 500 * m)])
+             for m in (1, 2, 3)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert read_csv_text(spark, paths).rdd.getNumPartitions() == 3
+        df = read_csv_typed(spark, paths, file_name_col="f")
+        rows = df.select("f", "index", "fare_amount").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    for m, p in zip((1, 2, 3), paths):
+        mine = [r for r in rows if r.f == os.path.basename(p)]
+        assert sorted(r["index"] for r in mine) == list(range(3000 + 500 * m))
+        assert all(r["index"] == int(r.fare_amount) for r in mine)

@@ -64,6 +64,17 @@ def is_single_partition(positioned: DataFrame) -> bool:
     return positioned.rdd.getNumPartitions() == 1
 
 
+def row_in_partition() -> Column:
+    """A row's position within its scan partition.
+
+    ``monotonically_increasing_id`` is ``partition index * 2**33 + position``;
+    subtracting the partition part leaves the position, exact for any size.
+    When each partition holds exactly one whole file this is the line's
+    index in its file.
+    """
+    return F.col(ROW_ID_COL) - F.spark_partition_id().cast("bigint") * F.lit(1 << 33)
+
+
 def add_row_index(positioned: DataFrame, index_col: str = "index",
                   single_file: bool = False) -> DataFrame:
     """Number rows 0..n-1 in file order, separately for every file.
@@ -73,7 +84,7 @@ def add_row_index(positioned: DataFrame, index_col: str = "index",
     scan id already is the row number and no extra pass is needed.
     """
     if single_file and is_single_partition(positioned):
-        return positioned.withColumn(index_col, F.col(ROW_ID_COL))
+        return positioned.withColumn(index_col, row_in_partition())
     return apply_split_offsets(positioned, split_table(positioned), index_col)
 
 

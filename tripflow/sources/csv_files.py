@@ -31,8 +31,7 @@ from tripflow.functions.columns import (
 from tripflow.functions.trip_schema import (
     FALSE_TOKENS, TRIP_DECLARED_TYPES, TRIP_TIMESTAMP_COLUMNS, TRUE_TOKENS)
 from tripflow.operators.row_index import (
-    FILE_COL, ROW_ID_COL, apply_split_offsets, is_single_partition, split_table,
-    with_scan_position)
+    FILE_COL, apply_split_offsets, row_in_partition, split_table, with_scan_position)
 
 EXTRA_COL = "_extra"
 
@@ -230,6 +229,10 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
       their types in ``extra_types``).  The inference counts ride on the
       pass that counts rows per split for the index, so inference costs no
       extra scan when an index is built.
+    * When every file is read whole and sits alone in its scan partition
+      (gzip or multi-line files larger than a split, or a single file), a
+      line's index is its position in the partition and the files are read
+      only once (plus an inference pass when a column must be inferred).
     * Null tokens become NULL in every column, text included.
     * ``index_col`` numbers each file's lines 0..n-1 in file order.
     * ``file_name_col`` adds the file's base name.
@@ -265,9 +268,12 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
         text = normalize_nulls(text, list(header))
         infer_here = [c for c in undeclared if c in header]
         aggs = inference_aggregates(text, infer_here)
-        one_task = len(files) == 1 and is_single_partition(text)
+        n_parts = text.rdd.getNumPartitions() if need_position else 0
+        whole_files = need_position and (
+            (len(files) == 1 and n_parts == 1)
+            or ((ml or all(f.endswith(".gz") for f in files)) and n_parts == len(files)))
         count = None
-        if index_col is not None and not one_task:
+        if index_col is not None and not whole_files:
             splits = split_table(text, aggs)
             if aggs:
                 count = splits.agg(*[F.sum(c).alias(c) for c in splits.columns
@@ -277,7 +283,7 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
             if aggs:
                 count = text.agg(*aggs).first().asDict()
             if index_col is not None:
-                text = text.withColumn(index_col, F.col(ROW_ID_COL))
+                text = text.withColumn(index_col, row_in_partition())
         return (header, text), count
 
     # Groups are prepared concurrently: their passes are independent Spark jobs.
