@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.columns import (
     boolean_value, normalize_nulls, strict_cast)
-from tripflow.functions.trip_schema import (
-    FALSE_TOKENS, TRIP_DECLARED_TYPES, TRIP_TIMESTAMP_COLUMNS, TRUE_TOKENS)
+from tripflow.functions.trip_schema import TRIP_DECLARED_TYPES, TRIP_TIMESTAMP_COLUMNS
 from tripflow.operators.row_index import (
     FILE_COL, apply_split_offsets, row_in_partition, split_table, with_scan_position)
 
