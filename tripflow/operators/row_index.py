@@ -87,6 +87,3 @@ def add_row_index(positioned: DataFrame, index_col: str = "index",
         return positioned.withColumn(index_col, row_in_partition())
     return apply_split_offsets(positioned, split_table(positioned), index_col)
 
-
-def drop_position(df: DataFrame) -> DataFrame:
-    return df.drop(FILE_COL, SPLIT_COL, ROW_ID_COL)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import (
-    file_month, integer_value, normalize_nulls, null_if_token, with_constant)
+    file_month, integer_value, null_if_token, with_constant)
 from tripflow.functions.trip_schema import (
     DEFAULT_CHUNKSIZE, DEFAULT_MONTH, DEFAULT_TARGET_TABLE, DEFAULT_YEAR, TRIP_DECLARED_TYPES,
     TRIP_TIMESTAMP_COLUMNS, ZONE_TABLE, check_month, monthly_file_path)
@@ -384,7 +384,3 @@ def stamp_and_export(df: DataFrame, month: int, dest: str) -> DataFrame:
     return df.sparkSession.read.parquet(dest)
 
 
-def zones_as_loaded(zones: DataFrame) -> DataFrame:
-    """The zone lookup as the zone loader stores it: every null token NULL."""
-    return normalize_nulls(zones)
-
