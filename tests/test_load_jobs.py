@@ -276,3 +276,21 @@ def test_run_ingest_counts_and_stops_when_the_month_fails(spark, feed):
     with pytest.raises(Exception):
         loads.run_ingest(spark, feed, zone_file, database=other, year=2021, month=1)
     assert not spark.catalog.tableExists(f"{other}.taxi_zones")
+
+
+def test_validation_sql_over_loaded_tables(spark, feed):
+    from tripflow.plans.trip_reports import query_loaded_tables, validate_loaded_tables
+    zdir = tempfile.mkdtemp(prefix="tripflow-zones-")
+    zone_file = write_csv(f"{zdir}/zones.csv", ["LocationID", "Borough", "Zone", "service_zone"], [
+        {"LocationID": str(i), "Borough": "N/A" if i == 3 else f"B{i % 2}", "Zone": f"Z{i}",
+         "service_zone": "Boro Zone"} for i in range(1, 7)])
+    name = f"v_{uuid.uuid4().hex[:8]}"
+    loads.run_ingest(spark, feed, zone_file, database=name, year=2024, month=1).collect()
+    key = lambda r: (r[0] is None, r[0] or "")
+    got = sorted((tuple(r) for r in validate_loaded_tables(
+        spark, f"{name}.yellow_taxi_data", f"{name}.taxi_zones").collect()), key=key)
+    raw_zones = spark.read.option("header", True).csv(zone_file).selectExpr(
+        "CAST(LocationID AS BIGINT) AS LocationID", "Borough")
+    exp = sorted((tuple(r) for r in query_loaded_tables(
+        spark.table(f"{name}.yellow_taxi_data"), raw_zones).collect()), key=key)
+    assert got == exp and any(r[0] is None for r in got)

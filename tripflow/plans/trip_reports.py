@@ -476,3 +476,22 @@ GROUP BY 1
 
 def query_loaded_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return query_loaded_tables(read_trips(spark, tables_dir), read_zones(spark, tables_dir))
+
+
+# Validation of loaded catalog tables in Spark SQL; {trips} and {zones} are table names.
+LOADED_TABLES_VALIDATION_SQL = """
+SELECT z.Borough AS borough, count(*) AS n_trips, count(t.VendorID) AS n_with_vendor,
+       CAST(sum(CAST(round(t.total_amount * 100) AS BIGINT)) AS BIGINT) AS total_cents
+FROM {trips} t JOIN {zones} z ON t.PULocationID = z.LocationID
+GROUP BY z.Borough
+"""
+
+
+def validate_loaded_tables(spark: SparkSession, trips_table: str = "yellow_taxi_data",
+                           zones_table: str = "taxi_zones") -> DataFrame:
+    """Run the load validation in Spark SQL against tables the loaders wrote.
+
+    The zone table already holds NULL for missing text (the zone loader
+    converts null tokens), so the query needs no token handling.
+    """
+    return spark.sql(LOADED_TABLES_VALIDATION_SQL.format(trips=trips_table, zones=zones_table))
