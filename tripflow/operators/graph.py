@@ -41,7 +41,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    # Keep the edge table once computed: it feeds the out-weights, the transition
+    # table and the node list, and would otherwise be recomputed from the trips.
+    e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).cache()
     out = e.groupBy("src").agg(F.sum("weight").alias("out_w"))
     trans = (e.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
              .repartition("dst").checkpoint(eager=True))
@@ -50,6 +52,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                      "node", "left").select(
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint(eager=True)
     n = nodes.count()
+    e.unpersist()
     if n == 0:
         return spark.createDataFrame([], "node bigint, rank double")
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
@@ -83,9 +86,10 @@ def connected_components(edges: DataFrame, max_iter: int = 1000,
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    und = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"),
-                                                         F.col("src").alias("dst")))
+    pairs = edges.select("src", "dst").distinct().cache()
+    und = (pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .distinct().repartition("dst").checkpoint(eager=True))
+    pairs.unpersist()
     labels = und.select(F.col("src").alias("node")).distinct().select(
         "node", F.col("node").alias("label")).checkpoint(eager=True)
     n = labels.count()
