@@ -209,7 +209,9 @@ def demand_forecast(trips: DataFrame, through_month: str | None = None,
     scales the hourly rate by how often the weekday occurs in the target
     month.
     """
-    rates = hourly_rates(trips)
+    # The rates (bounded by zones x weekday-hours x months) are read twice:
+    # materialise them once.
+    rates = hourly_rates(trips).checkpoint(eager=True)
     last = through_month or rates.agg(F.max("file_month")).first()[0]
     y, m = int(last[:4]), int(last[5:7])
     target = f"{y + (m == 12):04d}-{(m % 12) + 1:02d}"

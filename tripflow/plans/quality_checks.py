@@ -274,31 +274,30 @@ def vendor_data_quality(trips: DataFrame) -> DataFrame:
     type 0), repeated lines (copies beyond the first), pickups outside the file's
     month and totals that differ from their parts.
 
-    Two aggregations over the trips - the per-provider counts, and the
-    whole-row grouping that finds copies (partially aggregated, so large
-    groups of copies collapse map-side) - joined on the small results.
+    All four properties depend only on a row's values, so one grouping by the
+    whole row (line id aside) yields every figure: one scan, one shuffle
+    after map-side combining (large groups of copies collapse before it),
+    then a small aggregate per provider and month.
     """
+    keys = [c for c in trips.columns if c != "line_id"]
+    rows = trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
     fm = file_month("source_file")
     start = month_start(fm)
     p = F.col("tpep_pickup_datetime")
     outside = (p < start) | (p >= F.timestamp_add("MONTH", F.lit(1), start))
     mismatch = cents("total_amount").isNull() | (cents("total_amount") != parts_cents(trips))
-    base = trips.groupBy(fm.alias("file_month"), "VendorID").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        _count_if(F.col("payment_type") == 0).alias("n_unrecorded"),
-        _count_if(outside).alias("n_outside"),
-        _count_if(mismatch).alias("n_mismatch"))
-    keys = [c for c in trips.columns if c != "line_id"]
-    copies = trips.groupBy(*keys).agg((F.count(F.lit(1)) - 1).alias("_beyond_first")).where(
-        F.col("_beyond_first") > 0).groupBy(fm.alias("file_month"), F.col("VendorID").alias("_v")).agg(
-        F.sum("_beyond_first").alias("n_repeats"))
-    j = base.join(copies, (base["file_month"] == copies["file_month"])
-                  & base["VendorID"].eqNullSafe(copies["_v"]), "left").drop(copies["file_month"])
+    c = F.col("_copies")
+    per = rows.groupBy(fm.alias("file_month"), "VendorID").agg(
+        F.sum(c).alias("n_rows"),
+        F.sum(F.when(F.col("payment_type") == 0, c).otherwise(0)).alias("n_unrecorded"),
+        F.sum(c - 1).alias("n_repeats"),
+        F.sum(F.when(outside, c).otherwise(0)).alias("n_outside"),
+        F.sum(F.when(mismatch, c).otherwise(0)).alias("n_mismatch"))
     n = F.col("n_rows")
-    return j.select(
-        "file_month", "VendorID", "n_rows",
+    return per.select(
+        "file_month", "VendorID", n.cast("bigint").alias("n_rows"),
         (F.col("n_unrecorded") / n).alias("unrecorded_share"),
-        (F.coalesce("n_repeats", F.lit(0)) / n).alias("repeat_share"),
+        (F.col("n_repeats") / n).alias("repeat_share"),
         (F.col("n_outside") / n).alias("outside_month_share"),
         (F.col("n_mismatch") / n).alias("mismatch_share"))
 

@@ -391,11 +391,21 @@ def monthly_trip_counts(trips: DataFrame) -> DataFrame:
 
 
 def month_over_month_growth(trips: DataFrame) -> DataFrame:
-    """Each file month's trips against the previous calendar month's."""
+    """Each file month's trips against the previous calendar month's.
+
+    Every month's count is sent to itself (as current) and to the next
+    calendar month (as previous), then summed per month: one scan, no join.
+    """
     m = monthly_trip_counts(trips)
-    prev_key = F.date_format(F.add_months(F.to_date(F.concat("file_month", F.lit("-01"))), -1), "yyyy-MM")
-    prev = m.select(F.col("file_month").alias("_prev_month"), F.col("n_trips").alias("prev_n_trips"))
-    return m.join(prev, prev_key == F.col("_prev_month"), "left").select(
+    nxt = F.date_format(F.add_months(F.to_date(F.concat("file_month", F.lit("-01"))), 1), "yyyy-MM")
+    roles = m.select(F.explode(F.array(
+        F.struct(F.col("file_month").alias("m"), F.col("n_trips").alias("cur"),
+                 F.lit(None).cast("bigint").alias("prev")),
+        F.struct(nxt.alias("m"), F.lit(None).cast("bigint").alias("cur"),
+                 F.col("n_trips").alias("prev")))).alias("r")).select("r.*")
+    both = roles.groupBy(F.col("m").alias("file_month")).agg(
+        F.max("cur").alias("n_trips"), F.max("prev").alias("prev_n_trips"))
+    return both.where(F.col("n_trips").isNotNull()).select(
         "file_month", "n_trips", "prev_n_trips",
         ((F.col("n_trips") - F.col("prev_n_trips")) / F.col("prev_n_trips")).alias("growth"))
 
@@ -419,16 +429,18 @@ def rolling_7day_trips(trips: DataFrame, days: int = 7) -> DataFrame:
     """Each pickup date's trips and the total over the trailing ``days`` calendar days.
 
     Each daily count is fanned out to the ``days`` dates whose window
-    contains it and summed there: a distributed aggregation with no global
-    ordering, and gaps between dates count as zero.
+    contains it (offset 0 being the date itself) and summed there: one scan,
+    a distributed aggregation with no global ordering, and gaps between
+    dates count as zero.  Dates reached only by fan-out are dropped.
     """
-    daily = trips.groupBy(_pickup_date()).agg(F.count(F.lit(1)).alias("n_trips"))
+    daily = trips.groupBy(_pickup_date()).agg(F.count(F.lit(1)).alias("_n"))
     spread = daily.select(
-        F.explode(F.sequence(F.col("pickup_date"), F.date_add("pickup_date", days - 1))).alias("_d"),
-        F.col("n_trips").alias("_n"))
-    window_sums = spread.groupBy("_d").agg(F.sum("_n").alias("trips_7d"))
-    return daily.join(window_sums, daily["pickup_date"] == window_sums["_d"]).select(
-        "pickup_date", "n_trips", F.col("trips_7d").cast("bigint"))
+        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k"), "pickup_date", "_n"
+    ).select(F.date_add("pickup_date", F.col("_k")).alias("pickup_date"), "_k", "_n")
+    windows = spread.groupBy("pickup_date").agg(
+        F.max(F.when(F.col("_k") == 0, F.col("_n"))).alias("n_trips"),
+        F.sum("_n").cast("bigint").alias("trips_7d"))
+    return windows.where(F.col("n_trips").isNotNull())
 
 
 ROLLING_7DAY_TRIPS_SQL = """
