@@ -294,3 +294,23 @@ def test_validation_sql_over_loaded_tables(spark, feed):
     exp = sorted((tuple(r) for r in query_loaded_tables(
         spark.table(f"{name}.yellow_taxi_data"), raw_zones).collect()), key=key)
     assert got == exp and any(r[0] is None for r in got)
+
+
+def test_command_line_ingest_and_export(spark, feed, capsys):
+    from tripflow.__main__ import main
+    zdir = tempfile.mkdtemp(prefix="tripflow-zones-")
+    zone_file = write_csv(f"{zdir}/zones.csv", ["LocationID", "Borough", "Zone", "service_zone"], [
+        {"LocationID": "1", "Borough": "A", "Zone": "Z1", "service_zone": "Boro Zone"}])
+    name = f"cli_{uuid.uuid4().hex[:8]}"
+    assert main(["ingest", "--feed", feed, "--zones", zone_file, "--year", "2024", "--month", "3",
+                 "--pg-db", name]) == 0
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert sorted(lines) == sorted([f"yellow_taxi_data\t{n_lines(2024, 3)}", "taxi_zones\t1"])
+    src = tempfile.mkdtemp(prefix="tripflow-cli-") + "/in.parquet"
+    spark.createDataFrame([(1, 4), (2, 5), (3, 6)], "day bigint, num_rides bigint").write.parquet(src)
+    dest = tempfile.mkdtemp(prefix="tripflow-cli-") + "/out.parquet"
+    assert main(["export", "--input", src, "--output", dest, "12"]) == 0
+    assert sorted(tuple(r) for r in spark.read.parquet(dest).collect()) == [
+        (1, 4, 12), (2, 5, 12), (3, 6, 12)]
+    with pytest.raises(SystemExit):
+        main(["ingest", "--feed", feed, "--zones", zone_file, "--pg-user", "u"])

@@ -154,6 +154,22 @@ def load_month_to_database(spark: SparkSession, feed_dir: str, target: JdbcTarge
                               batchsize=chunksize)
 
 
+def run_ingest_to_database(spark: SparkSession, feed_dir: str, zone_file: str, target: JdbcTarget,
+                           year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH,
+                           target_table: str = DEFAULT_TARGET_TABLE,
+                           chunksize: int = DEFAULT_CHUNKSIZE) -> DataFrame:
+    """The loader command against a database: month, then zones; row counts per table.
+
+    If the month load fails the zone load does not run.
+    """
+    trips = load_month_to_database(spark, feed_dir, target, year, month, target_table, chunksize)
+    zones = replace_jdbc_table(read_csv_inferred(spark, zone_file), target, ZONE_TABLE,
+                               batchsize=chunksize, key="LocationID")
+    return trips.agg(F.lit(target_table).alias("table_name"), F.count(F.lit(1)).alias("n_rows")
+                     ).unionByName(zones.agg(F.lit(ZONE_TABLE).alias("table_name"),
+                                             F.count(F.lit(1)).alias("n_rows")))
+
+
 # ----------------------------------------------------- many months
 def month_range(first: tuple[int, int], last: tuple[int, int]) -> list[tuple[int, int]]:
     """Inclusive list of (year, month) from ``first`` to ``last``."""
