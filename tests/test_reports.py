@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from tripflow.plans import models, quality_checks as qc, trip_reports as tr
+from tripflow.plans import models, quality_checks as qc, trip_reports as tr, trip_tables as tt
 
 CASES = {
     "daily_trip_counts": (tr.daily_trip_counts_job, tr.DAILY_TRIP_COUNTS_SQL),
@@ -35,6 +35,13 @@ CASES = {
     "manifest_reconciliation": (qc.manifest_reconciliation_job, qc.MANIFEST_RECONCILIATION_SQL),
     "vendor_data_quality": (qc.vendor_data_quality_job, qc.VENDOR_DATA_QUALITY_SQL),
     "fare_distance_fit": (models.fare_distance_fit_job, models.FARE_DISTANCE_FIT_SQL),
+    "duplicate_trip_groups": (tt.duplicate_trip_groups_job, tt.DUPLICATE_TRIP_GROUPS_SQL),
+    "enrich_trips_with_zones": (tt.enrich_trips_with_zones_job, tt.ENRICH_TRIPS_WITH_ZONES_SQL),
+    "head_rows": (tt.head_rows_job, tt.HEAD_ROWS_SQL),
+    "profile_table": (tt.profile_table_job, tt.PROFILE_TABLE_SQL),
+    "zone_lookup_nulls": (tt.zone_lookup_nulls_job, tt.ZONE_LOOKUP_NULLS_SQL),
+    "trips_with_month": (tt.trips_with_month_job, tt.TRIPS_WITH_MONTH_SQL),
+    "stamp_and_export": (tt.stamp_and_export_job, tt.TRIPS_STAMPED_WITH_MONTH_SQL),
 }
 
 

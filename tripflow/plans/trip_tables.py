@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.columns import normalize_nulls, with_constant
 from tripflow.operators.lookup import attach_zone
 from tripflow.operators.profile import head_rows, profile_table
 from tripflow.operators.repeats import drop_repeats, repeat_groups
@@ -16,6 +17,7 @@ from tripflow.sinks.tables import write_parquet
 from tripflow.session import new_work_dir
 from tripflow.sources.tables import trips as read_trips
 from tripflow.sources.tables import zones as read_zones
+from tripflow.plans.loads import stamp_and_export
 
 TRIP_KEY_SQL = ("source_file, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, "
                 "passenger_count, trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, "
@@ -110,3 +112,39 @@ FROM (VALUES (1, 'line_id', 'bigint'), (2, 'source_file', 'string'), (3, 'Vendor
   (20, 'congestion_surcharge', 'double'), (21, 'airport_fee', 'double'))
   AS t(ordinal, column_name, data_type)
 """
+
+
+# ------------------------------------------------- column conversions on tables
+def zone_lookup_nulls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone lookup with every missing-value token turned into NULL."""
+    return normalize_nulls(read_zones(spark, tables_dir))
+
+
+_NULL_TOKEN_LIST_SQL = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', "
+                        "'1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', "
+                        "'nan', 'null'")
+
+ZONE_LOOKUP_NULLS_SQL = f"""
+SELECT LocationID,
+       CASE WHEN Borough IN ({_NULL_TOKEN_LIST_SQL}) THEN NULL ELSE Borough END AS Borough,
+       CASE WHEN Zone IN ({_NULL_TOKEN_LIST_SQL}) THEN NULL ELSE Zone END AS Zone,
+       CASE WHEN service_zone IN ({_NULL_TOKEN_LIST_SQL}) THEN NULL ELSE service_zone END AS service_zone
+FROM zone_lookup
+"""
+
+
+def trips_with_month_job(spark: SparkSession, tables_dir: str, month: int = 1) -> DataFrame:
+    """Every trip with a constant bigint ``month`` column."""
+    return with_constant(read_trips(spark, tables_dir), "month", month)
+
+
+TRIPS_WITH_MONTH_SQL = "SELECT *, CAST(1 AS BIGINT) AS month FROM trip_records"
+
+
+def stamp_and_export_job(spark: SparkSession, tables_dir: str, month: int = 12) -> DataFrame:
+    """Trips stamped with ``month`` and written as Parquet to a new work folder, read back."""
+    dest = new_work_dir(spark, "export") + "/output.parquet"
+    return stamp_and_export(read_trips(spark, tables_dir), month, dest)
+
+
+TRIPS_STAMPED_WITH_MONTH_SQL = "SELECT *, CAST(12 AS BIGINT) AS month FROM trip_records"
