@@ -33,6 +33,8 @@ CASES = {
     "negative_amount_trips": (qc.negative_amount_trips_job, qc.NEGATIVE_AMOUNT_TRIPS_SQL),
     "total_mismatch_trips": (qc.total_mismatch_trips_job, qc.TOTAL_MISMATCH_TRIPS_SQL),
     "manifest_reconciliation": (qc.manifest_reconciliation_job, qc.MANIFEST_RECONCILIATION_SQL),
+    "column_null_profile": (qc.column_null_profile_job, qc.COLUMN_NULL_PROFILE_SQL),
+    "file_schema_drift": (qc.file_schema_drift_job, qc.FILE_SCHEMA_DRIFT_SQL),
     "vendor_data_quality": (qc.vendor_data_quality_job, qc.VENDOR_DATA_QUALITY_SQL),
     "fare_distance_fit": (models.fare_distance_fit_job, models.FARE_DISTANCE_FIT_SQL),
     "duplicate_trip_groups": (tt.duplicate_trip_groups_job, tt.DUPLICATE_TRIP_GROUPS_SQL),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import cents, file_month, month_start
-from tripflow.functions.trip_schema import TRIP_AMOUNT_PARTS
+from tripflow.functions.trip_schema import TRIP_AMOUNT_PARTS, TRIP_FILE_COLUMNS
 from tripflow.session import bounded_broadcast
 from tripflow.sources.tables import read_table
 from tripflow.sources.tables import trips as read_trips
@@ -117,6 +117,11 @@ def column_null_profile_sql(columns: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+# The null profile over the trip columns (every column of the trips table but
+# line_id and source_file).
+COLUMN_NULL_PROFILE_SQL = column_null_profile_sql(list(TRIP_FILE_COLUMNS))
+
+
 def column_null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_null_profile(read_trips(spark, tables_dir))
 
@@ -132,6 +137,9 @@ def file_schema_drift_sql(columns: list[str]) -> str:
             + ") WHERE n_null = n_rows")
 
 
+FILE_SCHEMA_DRIFT_SQL = file_schema_drift_sql(list(TRIP_FILE_COLUMNS))
+
+
 def file_schema_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_schema_drift(read_trips(spark, tables_dir))
 
