@@ -174,3 +174,14 @@ def test_large_gzip_files_each_in_own_partition_are_indexed_in_one_pass(spark, t
         mine = [r for r in rows if r.f == os.path.basename(p)]
         assert sorted(r["index"] for r in mine) == list(range(3000 + 500 * m))
         assert all(r["index"] == int(r.fare_amount) for r in mine)
+
+
+def test_byte_order_mark_does_not_hide_the_first_column(spark, tmp):
+    import gzip as gz
+    path = f"{tmp}/bom.csv.gz"
+    body = ",".join(TRIP_HEADER) + "\n" + ",".join(trip_line(0)[c] for c in TRIP_HEADER) + "\n"
+    with gz.open(path, "wb") as fh:
+        fh.write(b"\xef\xbb\xbf" + body.encode("utf-8"))
+    df = read_csv_typed(spark, path)
+    assert df.columns[1] == "VendorID" and dict(df.dtypes)["VendorID"] == "bigint"
+    assert df.first().VendorID == 1

@@ -67,9 +67,15 @@ def _reader(spark: SparkSession, multi_line: bool):
 
 
 def csv_header(spark: SparkSession, path: str, multi_line: bool | None = None) -> list[str]:
-    """Column names from the header line of one file (reads only its first record)."""
+    """Column names from the header line of one file (reads only its first record).
+
+    A UTF-8 byte-order mark before the first name is dropped.
+    """
     ml = _multi_line([path], multi_line)
-    return list(_reader(spark, ml).option("inferSchema", "false").csv(path).columns)
+    names = list(_reader(spark, ml).option("inferSchema", "false").csv(path).columns)
+    if names and names[0].startswith("\ufeff"):
+        names[0] = names[0][1:]
+    return names
 
 
 def group_by_header(spark: SparkSession, paths: Sequence[str],
