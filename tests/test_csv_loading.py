@@ -185,3 +185,20 @@ def test_byte_order_mark_does_not_hide_the_first_column(spark, tmp):
     df = read_csv_typed(spark, path)
     assert df.columns[1] == "VendorID" and dict(df.dtypes)["VendorID"] == "bigint"
     assert df.first().VendorID == 1
+
+
+def test_headers_of_many_files_read_in_one_job(spark, tmp):
+    from tripflow.sources.csv_files import (
+        DISTRIBUTED_HEADER_MIN_FILES, csv_header, group_by_header, read_headers)
+    paths = []
+    for i in range(DISTRIBUTED_HEADER_MIN_FILES + 6):
+        header = TRIP_HEADER + (["airport_fee"] if i % 3 == 0 else [])
+        ext = ".csv.gz" if i % 2 else ".csv"
+        paths.append(write_csv(f"{tmp}/f{i:03d}{ext}", header, [trip_line(i, airport_fee="1")]))
+    found = read_headers(spark, paths)
+    assert all(found[p] == tuple(csv_header(spark, p)) for p in paths[:8])
+    groups = group_by_header(spark, paths)
+    assert [len(files) for _, files in groups] == [24, 46]
+    assert groups[0][0][-1] == "airport_fee" and groups[1][0][-1] == "congestion_surcharge"
+    df = read_csv_typed(spark, paths, file_name_col="f")
+    assert df.count() == len(paths) and df.where("index <> 0").count() == 0

@@ -78,16 +78,78 @@ def csv_header(spark: SparkSession, path: str, multi_line: bool | None = None) -
     return names
 
 
+# From this many files on, headers are read by one distributed job.
+DISTRIBUTED_HEADER_MIN_FILES = 64
+
+
+def _header_rows(batches):
+    """mapInPandas body: the header fields of every path in the batch (JSON text)."""
+    import csv
+    import io
+    import json
+
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    def first_record(path: str) -> list[str]:
+        uri = path
+        if uri.startswith("file:") and not uri.startswith("file://"):
+            uri = "file://" + uri[len("file:"):]
+        if "://" in uri:
+            fs, rel = pafs.FileSystem.from_uri(uri)
+        else:
+            fs, rel = pafs.LocalFileSystem(), uri
+        buf = b""
+        with fs.open_input_stream(rel) as stream:
+            while True:
+                chunk = stream.read(1 << 16)
+                if not chunk:
+                    break
+                buf += chunk
+                if b"\n" in chunk:
+                    break
+        text = buf.decode("utf-8", errors="replace")
+        rows = csv.reader(io.StringIO(text, newline=""))
+        names = next(rows, [])
+        if names and names[0].startswith("\ufeff"):
+            names[0] = names[0][1:]
+        return names
+
+    for pdf in batches:
+        yield pd.DataFrame({"path": pdf["path"],
+                            "header": [json.dumps(first_record(p)) for p in pdf["path"]]})
+
+
+def read_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """Header fields of many files read by executors in one job (file systems pyarrow knows)."""
+    import json
+
+    n = max(1, min(len(paths), spark.sparkContext.defaultParallelism * 4))
+    listing = spark.createDataFrame([(p,) for p in paths], "path string").repartition(n)
+    rows = listing.mapInPandas(_header_rows, "path string, header string").collect()
+    return {r.path: tuple(json.loads(r.header)) for r in rows}
+
+
 def group_by_header(spark: SparkSession, paths: Sequence[str],
                     multi_line: bool | None = None,
                     threads: int = 8) -> list[tuple[tuple[str, ...], list[str]]]:
     """Group files that share the same header, keeping the given order.
 
-    Each header is read by a small job that touches only the file's first
-    record; the jobs run concurrently.
+    Few files: each header is read by a small Spark job that touches only the
+    file's first record, several jobs at a time.  Many files: executors read
+    all headers in one job, falling back to the per-file jobs for a storage
+    system the executors cannot open directly.
     """
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(paths)))) as pool:
-        headers = list(pool.map(lambda p: tuple(csv_header(spark, p, multi_line)), paths))
+    headers = None
+    if len(paths) >= DISTRIBUTED_HEADER_MIN_FILES:
+        try:
+            found = read_headers(spark, paths)
+            headers = [found[p] for p in paths]
+        except Exception:
+            headers = None
+    if headers is None:
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(paths)))) as pool:
+            headers = list(pool.map(lambda p: tuple(csv_header(spark, p, multi_line)), paths))
     groups: dict[tuple[str, ...], list[str]] = {}
     for p, h in zip(paths, headers):
         groups.setdefault(h, []).append(p)
