@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import file_month
@@ -139,13 +139,12 @@ def trip_duration_model(trips: DataFrame, zones: DataFrame, num_trees: int = 30,
     do = _zone_pace(train, "DOLocationID", "do")
     boroughs = attach_zone(data.select("PULocationID").distinct(), zones, "PULocationID",
                            [("Borough", "pu_borough")])
-    codes = boroughs.select("pu_borough").distinct().select(
-        "pu_borough", F.dense_rank().over(Window.orderBy("pu_borough")).cast("double").alias("borough_code"))
     feats = (data.join(pu, "PULocationID", "left")
              .join(do, "DOLocationID", "left")
              .join(boroughs, "PULocationID", "left")
-             .join(codes, "pu_borough", "left")
-             .na.fill(0.0, ["pu_pace", "pu_mean", "do_pace", "do_mean", "borough_code"]))
+             .na.fill(0.0, ["pu_pace", "pu_mean", "do_pace", "do_mean"]))
+    feats = StringIndexer(inputCol="pu_borough", outputCol="borough_code",
+                          handleInvalid="keep").fit(feats).transform(feats)
     assembler = VectorAssembler(inputCols=["distance", "hour", "dow", "pu_pace", "pu_mean",
                                            "do_pace", "do_mean", "borough_code"],
                                 outputCol="features")
