@@ -293,6 +293,7 @@ def top_zone_pairs(trips: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent zone pairs, ties broken by ascending ids, ranked 1..k."""
     order = [F.desc("n_trips"), F.asc("PULocationID"), F.asc("DOLocationID")]
     top = zone_pair_counts(trips).orderBy(*order).limit(k)
+    # The ranking window sees only the k rows kept by the distributed top-k.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),
         "PULocationID", "DOLocationID", "n_trips")
