@@ -28,9 +28,19 @@ def weighted_edges(df: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def _small(df: DataFrame, n: int, limit: int) -> DataFrame:
+    """Broadcast ``df`` when its row count ``n`` (counted by the caller) is within ``limit``."""
     return F.broadcast(df) if n <= limit else df
 
 
+# Edges per partition of the iteration tables: small graphs iterate in few tasks.
+EDGES_PER_PARTITION = 100_000
+
+
+def _partitions_for(spark, n_edges: int) -> int:
+    return max(1, min(spark.sparkContext.defaultParallelism,
+                      -(-int(n_edges) // EDGES_PER_PARTITION)))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              max_iter: int = 1000, broadcast_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, weight).
@@ -44,13 +54,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     # Keep the edge table once computed: it feeds the out-weights, the transition
     # table and the node list, and would otherwise be recomputed from the trips.
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).cache()
+    parts = _partitions_for(spark, e.count())
     out = e.groupBy("src").agg(F.sum("weight").alias("out_w"))
     trans = (e.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-             .repartition("dst").checkpoint(eager=True))
+             .repartition(parts, "dst").checkpoint(eager=True))
     ids = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     nodes = ids.join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")),
                      "node", "left").select(
-        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint(eager=True)
+        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).coalesce(
+        parts).checkpoint(eager=True)
     n = nodes.count()
     e.unpersist()
     if n == 0:
@@ -62,7 +74,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         sent = trans.join(_small(ranks.select(F.col("node").alias("src"), "rank"), n, broadcast_limit),
                           "src")
         contrib = sent.groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        new = ranks.join(contrib, ranks["node"] == contrib["dst"], "left").select(
+        new = ranks.join(_small(contrib, n, broadcast_limit), ranks["node"] == contrib["dst"],
+                         "left").select(
             "node", "has_out", F.col("rank").alias("old"),
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))
              ).alias("rank"))
@@ -87,17 +100,19 @@ def connected_components(edges: DataFrame, max_iter: int = 1000,
     spark = edges.sparkSession
     checkpoint_root(spark)
     pairs = edges.select("src", "dst").distinct().cache()
+    parts = _partitions_for(spark, 2 * pairs.count())
     und = (pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .distinct().repartition("dst").checkpoint(eager=True))
+           .distinct().repartition(parts, "dst").checkpoint(eager=True))
     pairs.unpersist()
     labels = und.select(F.col("src").alias("node")).distinct().select(
-        "node", F.col("node").alias("label")).checkpoint(eager=True)
+        "node", F.col("node").alias("label")).coalesce(parts).checkpoint(eager=True)
     n = labels.count()
     for i in range(max_iter):
         sent = und.join(_small(labels.select(F.col("node").alias("src"), "label"), n,
                                broadcast_limit), "src")
         best = sent.groupBy("dst").agg(F.min("label").alias("nb"))
-        new = labels.join(best, labels["node"] == best["dst"], "left").select(
+        new = labels.join(_small(best, n, broadcast_limit), labels["node"] == best["dst"],
+                          "left").select(
             "node", F.least("label", F.coalesce("nb", "label")).alias("label"),
             F.col("label").alias("old"))
         new = new.checkpoint(eager=True) if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
