@@ -63,7 +63,12 @@ def heavy_hitter_zone_pairs_job(spark: SparkSession, tables_dir: str) -> DataFra
     return heavy_hitter_zone_pairs(read_trips(spark, tables_dir))
 
 
-def zone_speed_profile(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+# Speed quantiles are read per zone and hour (thousands of groups): a smaller
+# summary per group (rank error about 0.1%) keeps partial aggregates small.
+SPEED_QUANTILE_ACCURACY = 1_000
+
+
+def zone_speed_profile(trips: DataFrame, accuracy: int = SPEED_QUANTILE_ACCURACY) -> DataFrame:
     """Median and 90th percentile speed (mph) per pickup zone and hour of day.
 
     Speed is trip_distance over the metered time, for trips with positive
