@@ -202,3 +202,36 @@ def test_headers_of_many_files_read_in_one_job(spark, tmp):
     assert groups[0][0][-1] == "airport_fee" and groups[1][0][-1] == "congestion_surcharge"
     df = read_csv_typed(spark, paths, file_name_col="f")
     assert df.count() == len(paths) and df.where("index <> 0").count() == 0
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark):
+    import datetime as dt
+
+    from tripflow.plans.sketches import zone_speed_profile
+    from tripflow.plans.trip_reports import duration_seconds, hourly_demand_profile
+    from tripflow.streaming.hourly_counts import hourly_zone_counts
+    rows = [(1, "f.csv.gz", dt.datetime(2021, 3, 14, 1, 30), dt.datetime(2021, 3, 14, 2, 30), 3.0, 5),
+            (2, "f.csv.gz", dt.datetime(2021, 3, 14, 2, 30), dt.datetime(2021, 3, 14, 3, 30), 4.0, 5),
+            (3, "f.csv.gz", dt.datetime(2021, 11, 7, 1, 30), dt.datetime(2021, 11, 7, 1, 10), 1.0, 6)]
+    trips = spark.createDataFrame(rows, "line_id bigint, source_file string, "
+                                        "tpep_pickup_datetime timestamp_ntz, "
+                                        "tpep_dropoff_datetime timestamp_ntz, trip_distance double, "
+                                        "PULocationID bigint")
+
+    def answers():
+        return (sorted(tuple(r) for r in trips.select("line_id", duration_seconds()).collect()),
+                sorted(tuple(r) for r in hourly_zone_counts(trips).collect()),
+                sorted(tuple(r) for r in hourly_demand_profile(trips).collect()),
+                sorted(tuple(r) for r in zone_speed_profile(trips).collect()))
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = answers()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ny = answers()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert utc == ny
+    assert utc[0] == [(1, 3600), (2, 3600), (3, -1200)]
+    assert (dt.datetime(2021, 3, 14, 2, 0), 5, 1) in utc[1]

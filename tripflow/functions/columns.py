@@ -35,6 +35,42 @@ def month_start(file_month_col: Column | str) -> Column:
     return F.to_timestamp_ntz(F.concat(c, F.lit("-01 00:00:00")))
 
 
+# Zone-less timestamps (timestamp_ntz) must give the same answers in every
+# session time zone.  date_trunc, date_format and timestamp_diff pass such
+# values through the session zone (a clock time inside a daylight-saving gap
+# moves), so truncation, month keys and durations are built from the date
+# and clock parts, which are zone-free.
+
+def _c(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
+def hour_start(ts: Column | str) -> Column:
+    """A zone-less timestamp truncated to its hour."""
+    c = _c(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))
+
+
+def year_month(ts: Column | str) -> Column:
+    """``YYYY-MM`` of a zone-less timestamp."""
+    c = _c(ts)
+    return F.format_string("%04d-%02d", F.year(c), F.month(c))
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 to a zone-less timestamp."""
+    c = _c(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return (days * F.lit(86400) + F.hour(c) * F.lit(3600) + F.minute(c) * F.lit(60)
+            + F.second(c)).cast("bigint")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
+    return epoch_seconds(end) - epoch_seconds(start)
+
+
 def null_if_token(col: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """NULL where the text equals one of the missing-value tokens."""
     c = F.col(col) if isinstance(col, str) else col

@@ -10,7 +10,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.columns import file_month
+from tripflow.functions.columns import file_month, seconds_between, year_month
 from tripflow.operators.lookup import attach_zone
 from tripflow.operators.regression import grouped_line_fit
 from tripflow.sources.tables import trips as read_trips
@@ -105,7 +105,7 @@ MAX_MODEL_DURATION_S = 4 * 3600
 
 def duration_features(trips: DataFrame) -> DataFrame:
     """Trips with a plausible duration (0 < d <= 4 h) and a recorded distance."""
-    d = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    d = seconds_between("tpep_pickup_datetime", "tpep_dropoff_datetime")
     return trips.select(
         file_month("source_file").alias("file_month"), "PULocationID", "DOLocationID",
         F.hour("tpep_pickup_datetime").cast("double").alias("hour"),
@@ -186,7 +186,7 @@ def hourly_rates(trips: DataFrame) -> DataFrame:
     how often its weekday occurs in the month.
     """
     fm = file_month("source_file")
-    inside = trips.where(F.date_format("tpep_pickup_datetime", "yyyy-MM") == fm)
+    inside = trips.where(year_month("tpep_pickup_datetime") == fm)
     counts = inside.groupBy(
         fm.alias("file_month"), "PULocationID",
         (F.weekday("tpep_pickup_datetime") + 1).cast("bigint").alias("day_of_week"),

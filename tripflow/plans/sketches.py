@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.columns import file_month
+from tripflow.functions.columns import file_month, seconds_between
 from tripflow.operators.lookup import pickup_borough
 from tripflow.plans.trip_reports import zone_pair_counts
 from tripflow.sources.tables import trips as read_trips
@@ -75,7 +75,7 @@ def zone_speed_profile(trips: DataFrame, accuracy: int = SPEED_QUANTILE_ACCURACY
     distance and duration (``n_timed``); ``n_trips`` counts all rows.  Slow
     zones and hours show congestion; absurd speeds show broken meters.
     """
-    secs = F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    secs = seconds_between("tpep_pickup_datetime", "tpep_dropoff_datetime")
     timed = (secs > 0) & (F.col("trip_distance") > 0)
     mph = F.when(timed, F.col("trip_distance") / (secs / F.lit(3600.0)))
     q = F.percentile_approx(mph, [0.5, 0.9], accuracy)

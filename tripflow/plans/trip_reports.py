@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.columns import cents, file_month, normalize_nulls
+from tripflow.functions.columns import cents, file_month, normalize_nulls, seconds_between
 from tripflow.operators.lookup import attach_zone, pickup_borough
 from tripflow.sources.tables import trips as read_trips
 from tripflow.sources.tables import zones as read_zones
@@ -227,7 +227,7 @@ def borough_flow_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -------------------------------------------------- durations by borough
 def duration_seconds() -> F.Column:
-    return F.timestamp_diff("SECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    return seconds_between("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
 
 def trip_duration_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:

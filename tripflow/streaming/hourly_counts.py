@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.columns import hour_start
 from tripflow.streaming.common import read_if_exists, run_available
 
 
 def hourly_zone_counts(stream: DataFrame) -> DataFrame:
     """Streaming plan: trips per (pickup hour, pickup zone)."""
     return stream.groupBy(
-        F.date_trunc("hour", F.col("tpep_pickup_datetime")).cast("timestamp_ntz").alias("window_start"),
+        hour_start("tpep_pickup_datetime").alias("window_start"),
         "PULocationID",
     ).agg(F.count(F.lit(1)).alias("n_trips"))
 
