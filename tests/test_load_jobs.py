@@ -314,3 +314,22 @@ def test_command_line_ingest_and_export(spark, feed, capsys):
         (1, 4, 12), (2, 5, 12), (3, 6, 12)]
     with pytest.raises(SystemExit):
         main(["ingest", "--feed", feed, "--zones", zone_file, "--pg-user", "u"])
+
+
+def test_create_table_as_refuses_an_empty_table_of_another_schema(spark, feed, db):
+    t = f"{db}.empty_other"
+    spark.createDataFrame([], "note string").write.saveAsTable(t)
+    with pytest.raises(TableExistsError):
+        loads.create_month_table(spark, feed, 2024, 1, t)
+    assert spark.table(t).columns == ["note"] and spark.table(t).count() == 0
+
+
+def test_append_table_matches_by_name_and_rejects_unknown_columns(spark, db):
+    from tripflow.sinks.tables import append_table
+    t = f"{db}.appendable"
+    append_table(spark.createDataFrame([(1, "a")], "x bigint, y string"), t)
+    out = append_table(spark.createDataFrame([("b", 2)], "y string, x bigint"), t)
+    out = append_table(spark.createDataFrame([(3,)], "x bigint"), t)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "b"), (3, None)]
+    with pytest.raises(ValueError):
+        append_table(spark.createDataFrame([(4, "z")], "x bigint, other string"), t)
