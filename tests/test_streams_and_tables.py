@@ -63,6 +63,9 @@ def test_stream_hourly_counts_survive_restart(spark):
     exp = trips.groupBy(F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz"),
                         "PULocationID").count().collect()
     assert_same_rows(current_hourly_zone_counts(spark, f"{work}/sink"), [tuple(r) for r in exp])
+    from tripflow.streaming.hourly_counts import compact_hourly_zone_counts
+    compact = compact_hourly_zone_counts(spark, f"{work}/sink", f"{work}/compact")
+    assert_same_rows(compact.select("window_start", "PULocationID", "n_trips"), [tuple(r) for r in exp])
 
 
 def test_stream_dedup_equals_batch_dedup_after_restart(spark):

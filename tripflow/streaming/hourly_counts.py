@@ -51,3 +51,14 @@ def current_hourly_zone_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
         return spark.createDataFrame([], "window_start timestamp_ntz, PULocationID bigint, n_trips bigint")
     return updates.groupBy("window_start", "PULocationID").agg(
         F.max_by("n_trips", "batch_id").alias("n_trips"))
+
+
+def compact_hourly_zone_counts(spark: SparkSession, sink_dir: str, dest: str) -> DataFrame:
+    """Write the current counts as a Parquet table (overwriting ``dest``) and read it back.
+
+    Readers of the compacted table scan one row per (hour, zone) instead of
+    every update a batch has written.
+    """
+    current = current_hourly_zone_counts(spark, sink_dir)
+    current.write.mode("overwrite").parquet(dest)
+    return spark.read.parquet(dest)
