@@ -90,35 +90,57 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000,
-                         broadcast_limit: int = DEFAULT_BROADCAST_ROW_LIMIT) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``edges`` has (src, dst); direction is ignored.  Minimum labels are
-    propagated along edges until no label changes (at most the diameter).
+    ``edges`` has (src, dst); direction is ignored, a self link only names its
+    node.  Rows with a NULL end are skipped.  Distributed union-find: each round
+    first hangs every node's larger neighbours below its smallest neighbour,
+    then flattens the resulting trees, which takes about log(diameter) rounds
+    whatever the shape of the graph.  A node with a large share of all links is
+    reduced by partial aggregation and joined by a splittable shuffle join.
+    Raises RuntimeError if the links still change after ``max_rounds``.
+    Returns (node, label).
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    pairs = edges.select("src", "dst").distinct().cache()
-    parts = _partitions_for(spark, 2 * pairs.count())
-    und = (pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .distinct().repartition(parts, "dst").checkpoint(eager=True))
-    pairs.unpersist()
-    labels = und.select(F.col("src").alias("node")).distinct().select(
-        "node", F.col("node").alias("label")).coalesce(parts).checkpoint(eager=True)
-    n = labels.count()
-    for i in range(max_iter):
-        sent = und.join(_small(labels.select(F.col("node").alias("src"), "label"), n,
-                               broadcast_limit), "src")
-        best = sent.groupBy("dst").agg(F.min("label").alias("nb"))
-        new = labels.join(_small(best, n, broadcast_limit), labels["node"] == best["dst"],
-                          "left").select(
-            "node", F.least("label", F.coalesce("nb", "label")).alias("label"),
-            F.col("label").alias("old"))
-        new = new.checkpoint(eager=True) if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
-        changed = new.where(F.col("label") != F.col("old")).count()
-        labels.unpersist()
-        labels = new.select("node", "label")
-        if changed == 0:
+    checkpoint_root(edges.sparkSession)
+    found = (edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+             .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("up"))
+             .distinct().checkpoint(eager=True))
+    links = found.where(F.col("node") != F.col("up"))
+    before = _link_state(links)
+    for _ in range(max_rounds):
+        if not before["n"]:
+            break
+        links = _flatten(_hang_below_smallest(links)).checkpoint(eager=True)
+        now = _link_state(links)
+        if now == before:
             break
-    return labels
+        before = now
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
+    own = found.select("node").union(found.select("up")).select("node", F.col("node").alias("label"))
+    return (links.select("node", F.col("up").alias("label")).union(own)
+            .groupBy("node").agg(F.min("label").alias("label")))
+
+
+def _link_state(links: DataFrame):
+    """Number and combined hash of the links: equal in two rounds once nothing changes."""
+    return links.agg(F.count(F.lit(1)).alias("n"),
+                     F.bit_xor(F.xxhash64("node", "up")).alias("hash")).first()
+
+
+def _hang_below_smallest(links: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest of the node and its neighbours."""
+    both = links.union(links.select(F.col("up").alias("node"), F.col("node").alias("up")))
+    least = both.groupBy("node").agg(F.min("up").alias("m")).select(
+        "node", F.least("node", "m").alias("m"))
+    return (both.where(F.col("up") > F.col("node")).join(least, "node")
+            .select(F.col("up").alias("node"), F.col("m").alias("up")).distinct())
+
+
+def _flatten(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("node").agg(F.min("up").alias("m"))
+    moved = (links.join(least, "node").where(F.col("up") != F.col("m"))
+             .select(F.col("up").alias("node"), F.col("m").alias("up")))
+    return moved.union(least.select("node", F.col("m").alias("up"))).distinct()
