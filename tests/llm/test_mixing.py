@@ -50,6 +50,13 @@ def test_plan(spark):
         assert abs(taken[s] - want[s]) <= (5000 if s == "b" else 80)
 
 
+def test_targets_of_many_sources(spark):
+    sizes = {f"s{i}": 100 + i % 4 for i in range(23)} | {"big": 5000, "none": 0}
+    df = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    got = {r.source: r.target for r in mixing.source_targets(df).collect()}
+    assert got == pytest.approx(plain_targets(sizes))
+
+
 def test_mix_repeats_documents(spark):
     docs = spark.createDataFrame(rows(), "doc_id long, source string, text string").selectExpr("*", "source as n_copies")
     mixed = mixing.mix(docs)

@@ -42,10 +42,11 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, mix_sha
     level = ((F.sum("source_size").over(everything) * mix_share
               - F.coalesce(F.sum("source_size").over(before), F.lit(0)) * max_repeats)
              / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0))))
-    levels = sources.select("*", level.alias("level"))
+    levels = sources.select("*", level.alias("level"), F.row_number().over(by_limit).alias("nth"))
     # The first level that its own source can take holds for all later ones.
     fits = F.col("level") <= F.col("source_size") * max_repeats / F.col("weight")
-    shared = F.coalesce(F.min(F.when(fits, F.col("level"))).over(everything), F.lit(float("inf")))
+    first = F.min(F.when(fits, F.struct("nth", "level"))).over(everything)
+    shared = F.coalesce(first["level"], F.lit(float("inf")))
     return levels.select("source", "source_size",
                          F.least(F.col("source_size") * max_repeats, shared * F.col("weight")).alias("target"))
 
