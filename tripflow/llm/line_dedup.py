@@ -137,8 +137,8 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Rows that repeat in doc_id and text count as one document.
     """
-    keyed = docs.select("doc_id", "text").dropDuplicates()
-    return repeated_lines(keyed.select(row_key(keyed).alias("row_key"), "doc_id", "text")).drop("row_key")
+    keyed = docs.select("doc_id", "text")
+    return repeated_lines(keyed.select(row_key(keyed).alias("row_key"), "doc_id", "text")).distinct().drop("row_key")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
