@@ -52,6 +52,27 @@ def _trips(spark):
                                        "tpep_pickup_datetime timestamp_ntz, flag string")
 
 
+def test_streams_read_files_much_older_than_earlier_ones(spark):
+    work = tempfile.mkdtemp(prefix="tripflow-old-")
+    trips = _trips(spark)
+    src = f"{work}/in"
+    _slices(spark, trips.where("line_id < 20"), src, 1)
+    seen = {f.path for f in os.scandir(src)}
+
+    def run():
+        run_hourly_zone_counts(spark, src, f"{work}/ck", f"{work}/sink")
+        run_stream_dedup(spark, src, f"{work}/ck2", f"{work}/sink2")
+    run()
+    _slices(spark, trips.where("line_id >= 20"), src, 1, start=1)
+    for f in os.scandir(src):
+        if f.path not in seen:
+            os.utime(f.path, (1_000_000_000, 1_000_000_000))
+    run()
+    assert current_hourly_zone_counts(spark, f"{work}/sink").agg(F.sum("n_trips")).first()[0] == trips.count()
+    kept = kept_rows(spark, f"{work}/sink2", trips.columns)
+    assert kept.count() == trips.drop("line_id").distinct().count()
+
+
 def test_stream_hourly_counts_survive_restart(spark):
     work = tempfile.mkdtemp(prefix="tripflow-sh-")
     trips = _trips(spark)

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.streaming.common import read_if_exists, run_available
+from tripflow.streaming.common import ANY_FILE_AGE, read_if_exists, run_available
 
 LAST_COL = "_last_line"
 
@@ -54,7 +54,7 @@ def run_stream_dedup(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                      log_dir: str | None = None) -> None:
     """Process every trip file now in ``source_dir`` (oldest first) and stop."""
     schema = spark.read.parquet(source_dir).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripflow.plans.loads import MONTH_FILE_GLOB, months_frame, read_month_partitioned
 from tripflow.sinks.tables import write_parquet
-from tripflow.streaming.common import read_if_exists, run_available
+from tripflow.streaming.common import ANY_FILE_AGE, read_if_exists, run_available
 
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -46,7 +46,7 @@ def run_file_ingest(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     """Load every monthly file now in ``landing_dir`` that was not loaded before, then stop."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", MONTH_FILE_GLOB)
-              .option("maxFileAge", "3650d"))
+              .option("maxFileAge", ANY_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing_dir).select("path")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import hour_start
-from tripflow.streaming.common import read_if_exists, run_available
+from tripflow.streaming.common import ANY_FILE_AGE, read_if_exists, run_available
 
 
 def hourly_zone_counts(stream: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def run_hourly_zone_counts(spark: SparkSession, source_dir: str, checkpoint_dir:
                            sink_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Process every trip file now in ``source_dir`` and stop; resumable from the checkpoint."""
     schema = spark.read.parquet(source_dir).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     counts = hourly_zone_counts(reader.parquet(source_dir))
