@@ -333,20 +333,16 @@ def plan_load_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def run_load_requests(spark: SparkSession, requests: DataFrame, feed_dir: str,
-                      database: str | None = None, skip_overwritten: bool = True) -> DataFrame:
+                      database: str | None = None) -> DataFrame:
     """Run scheduled load requests and return one status row per request.
 
     Runs execute in requested_at order with ingest_month's replace semantics,
-    so each target ends holding the month of its last run.  With
-    ``skip_overwritten`` a run whose target is replaced again by a later run
-    is not executed, since its result could never be seen.
+    so each target ends holding the month of its last run.  Every run is
+    executed, also if a later one replaces its table, so that a bad file is noticed.
     """
     plan = plan_load_requests(requests, available_months(spark, feed_dir)).checkpoint(eager=True)
     runs = [r.asDict() for r in plan.where(F.col("status") == "run")
             .orderBy("requested_at", "request_id").collect()]
-    if skip_overwritten:
-        last = {r["target_table"]: r["request_id"] for r in runs}
-        runs = [r for r in runs if last[r["target_table"]] == r["request_id"]]
     for r in runs:
         table = f"{database}.{r['target_table']}" if database else r["target_table"]
         ingest_month(spark, feed_dir, int(r["year"]), int(r["month"]), table, int(r["chunksize"]))

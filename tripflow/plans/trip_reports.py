@@ -364,13 +364,12 @@ def busiest_hour_per_zone_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def longest_trip_per_month(trips: DataFrame) -> DataFrame:
     """All rows tied for each file's greatest trip distance.
 
-    The per-file maximum is a small aggregate (one row per file); adaptive
-    execution measures it and broadcasts it back onto the trips, so no
-    file's rows are gathered into one task.
+    The per-file maximum is a small aggregate (one row per file).  It is
+    broadcast after a check of its size, so the trips are not shuffled.
     """
     t = trips.select("source_file", "line_id", "trip_distance", "PULocationID", "DOLocationID")
     longest = t.groupBy("source_file").agg(F.max("trip_distance").alias("_max"))
-    return t.join(longest, "source_file").where(
+    return t.join(bounded_broadcast(longest), "source_file").where(
         F.col("trip_distance") == F.col("_max")).drop("_max")
 
 

@@ -75,7 +75,11 @@ def append_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace table ``name`` with ``df``; the old table survives a failed write."""
+    """Replace table ``name`` with ``df``.
+
+    The old table survives a failed write, and is dropped only once the new one
+    has its name.
+    """
     spark = df.sparkSession
     db, table = _split(name)
     staging = f"{db + '.' if db else ''}{table}__staging_{uuid.uuid4().hex[:10]}"
@@ -84,8 +88,13 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    old = f"{staging}_old"
+    replaced = spark.catalog.tableExists(name)
+    if replaced:
+        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(old)}")
     spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
+    if replaced:
+        spark.sql(f"DROP TABLE {_quote(old)}")
     return spark.table(name)
 
 
