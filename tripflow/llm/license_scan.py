@@ -67,8 +67,8 @@ def templates() -> list[tuple[str, str]]:
 
 def normalised_words(text: Column) -> Column:
     """Lower-case runs of letters and digits; "licence" reads "license"."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
-    return F.split(F.trim(F.replace(plain, F.lit("licence"), F.lit("license"))), " ")
+    plain = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.array_remove(F.split(plain, r"[^\p{L}\p{N}]+"), "")
 
 
 def word_pairs(w: Column) -> Column:
