@@ -129,6 +129,22 @@ def test_several_files_each_numbered_from_zero(spark, tmp):
     assert df.where("f LIKE '%01.csv.gz'").where("airport_fee IS NOT NULL").count() == 0
 
 
+@pytest.mark.parametrize("suffix", ["csv", "csv.gz"])
+def test_index_survives_a_change_of_split_size(spark, tmp, suffix):
+    paths = [write_csv(f"{tmp}/resplit/part{k}.{suffix}", TRIP_HEADER,
+                       [trip_line(i, VendorID=str(i)) for i in range(2000)]) for k in range(4)]
+    setting = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(setting, "2")
+        df = read_csv_typed(spark, paths, file_name_col="file")
+        spark.conf.set(setting, "23")
+        rows = df.select("file", "index", "VendorID").collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len(rows) == len(set(rows)) == 8000
+    assert all(r["index"] == r.VendorID for r in rows)
+
+
 def test_inferred_types_follow_the_reader(spark, tmp):
     path = write_csv(f"{tmp}/z.csv", ["a", "b", "c", "d", "e", "f"], [
         {"a": "1", "b": "1", "c": "True", "d": "2024-01-01 00:00:00", "e": "x", "f": ""},
@@ -158,7 +174,7 @@ def test_session_time_zone_does_not_shift_timestamps(spark, tmp):
     assert v == "2021-03-14 02:30:00"
 
 
-def test_large_gzip_files_each_in_own_partition_are_indexed_in_one_pass(spark, tmp):
+def test_large_gzip_files_each_in_own_partition_are_indexed(spark, tmp):
     paths = [write_csv(f"{tmp}/{monthly_file_name(2024, m)}", TRIP_HEADER,
                        [trip_line(i, fare_amount=str(i)) for i in range(3000 + 500 * m)])
              for m in (1, 2, 3)]

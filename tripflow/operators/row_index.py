@@ -9,6 +9,10 @@ row per split; its running sums give the offsets.  The big scan is never
 shuffled or sorted: it meets the split table in a broadcast (or, for an
 unusually large number of splits, a shuffle) join.
 
+Spark may cut the same files into other splits each time it scans them, so
+rows and counts must come from one scan.  Positioned rows are therefore
+written once to the shared work folder, and every later pass reads that copy.
+
 The split-count pass can carry further per-split aggregates (the CSV loader
 adds its type-inference counts), so one scan serves both.
 """
@@ -20,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.session import bounded_broadcast
+from tripflow.session import bounded_broadcast, new_work_dir
 
 FILE_COL = "_tf_file"
 SPLIT_COL = "_tf_split"
@@ -40,8 +44,22 @@ def with_scan_position(scan: DataFrame) -> DataFrame:
     )
 
 
+def keep_positions(positioned: DataFrame) -> DataFrame:
+    """Write positioned rows to the shared work folder and return that copy.
+
+    Columns are stored under their place, so any column name is allowed.
+    """
+    stored = positioned.toDF(*[f"c{i}" for i in range(len(positioned.columns))])
+    path = new_work_dir(positioned.sparkSession, "positioned") + "/rows"
+    stored.write.parquet(path)
+    return positioned.sparkSession.read.schema(stored.schema).parquet(path).toDF(*positioned.columns)
+
+
 def split_table(positioned: DataFrame, extra_aggs: Sequence[Column] = ()) -> DataFrame:
-    """One checkpointed row per split: its offset in its file, first row id, extra aggregates."""
+    """One checkpointed row per split: its offset in its file, first row id, extra aggregates.
+
+    ``positioned`` comes from :func:`keep_positions`.
+    """
     splits = positioned.groupBy(FILE_COL, SPLIT_COL).agg(
         F.count(F.lit(1)).alias("_tf_n"), F.min(ROW_ID_COL).alias("_tf_first"), *extra_aggs)
     before = Window.partitionBy(FILE_COL).orderBy(SPLIT_COL).rowsBetween(
@@ -60,30 +78,10 @@ def apply_split_offsets(positioned: DataFrame, splits: DataFrame,
     ).drop("_tf_offset", "_tf_first")
 
 
-def is_single_partition(positioned: DataFrame) -> bool:
-    return positioned.rdd.getNumPartitions() == 1
-
-
-def row_in_partition() -> Column:
-    """A row's position within its scan partition.
-
-    ``monotonically_increasing_id`` is ``partition index * 2**33 + position``;
-    subtracting the partition part leaves the position, exact for any size.
-    When each partition holds exactly one whole file this is the line's
-    index in its file.
-    """
-    return F.col(ROW_ID_COL) - F.spark_partition_id().cast("bigint") * F.lit(1 << 33)
-
-
-def add_row_index(positioned: DataFrame, index_col: str = "index",
-                  single_file: bool = False) -> DataFrame:
+def add_row_index(positioned: DataFrame, index_col: str = "index") -> DataFrame:
     """Number rows 0..n-1 in file order, separately for every file.
 
-    ``positioned`` comes from :func:`with_scan_position`.  With
-    ``single_file`` and a one-partition scan (one gzip file, for example) the
-    scan id already is the row number and no extra pass is needed.
+    ``positioned`` comes from :func:`with_scan_position`.
     """
-    if single_file and is_single_partition(positioned):
-        return positioned.withColumn(index_col, row_in_partition())
-    return apply_split_offsets(positioned, split_table(positioned), index_col)
-
+    kept = keep_positions(positioned)
+    return apply_split_offsets(kept, split_table(kept), index_col)

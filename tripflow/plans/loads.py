@@ -365,7 +365,7 @@ def validate_trip_file(spark: SparkSession, path: str) -> DataFrame:
     header = csv_header(spark, path)
     text = read_csv_text(spark, path, header=header, with_position=True,
                          corrupt_col="_corrupt_record")
-    text = add_row_index(text, "line_index", single_file=True)
+    text = add_row_index(text, "line_index")
     checks = []
     for c in header:
         raw = F.col(c)

@@ -30,7 +30,7 @@ from tripflow.functions.columns import (
     boolean_value, normalize_nulls, strict_cast)
 from tripflow.functions.trip_schema import TRIP_DECLARED_TYPES, TRIP_TIMESTAMP_COLUMNS
 from tripflow.operators.row_index import (
-    FILE_COL, apply_split_offsets, row_in_partition, split_table, with_scan_position)
+    FILE_COL, apply_split_offsets, keep_positions, split_table, with_scan_position)
 
 EXTRA_COL = "_extra"
 
@@ -296,10 +296,9 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
       their types in ``extra_types``).  The inference counts ride on the
       pass that counts rows per split for the index, so inference costs no
       extra scan when an index is built.
-    * When every file is read whole and sits alone in its scan partition
-      (gzip or multi-line files larger than a split, or a single file), a
-      line's index is its position in the partition and the files are read
-      only once (plus an inference pass when a column must be inferred).
+    * With an index, the files are read once: their text is kept as Parquet in
+      the shared work folder, and index, inference and conversion use that
+      copy.  Many tasks can convert the rows of one gzip file.
     * Null tokens become NULL in every column, text included.
     * ``index_col`` numbers each file's lines 0..n-1 in file order.
     * ``file_name_col`` adds the file's base name.
@@ -332,25 +331,19 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str],
     def prepare(group):
         header, files = group
         text = read_csv_text(spark, files, header=header, multi_line=ml, with_position=need_position)
+        if index_col is not None:
+            text = keep_positions(text)
         text = normalize_nulls(text, list(header))
-        infer_here = [c for c in undeclared if c in header]
-        aggs = inference_aggregates(text, infer_here)
-        n_parts = text.rdd.getNumPartitions() if need_position else 0
-        whole_files = need_position and (
-            (len(files) == 1 and n_parts == 1)
-            or ((ml or all(f.endswith(".gz") for f in files)) and n_parts == len(files)))
+        aggs = inference_aggregates(text, [c for c in undeclared if c in header])
         count = None
-        if index_col is not None and not whole_files:
+        if index_col is not None:
             splits = split_table(text, aggs)
             if aggs:
                 count = splits.agg(*[F.sum(c).alias(c) for c in splits.columns
                                      if "\u0001" in c]).first().asDict()
             text = apply_split_offsets(text, splits, index_col)
-        else:
-            if aggs:
-                count = text.agg(*aggs).first().asDict()
-            if index_col is not None:
-                text = text.withColumn(index_col, row_in_partition())
+        elif aggs:
+            count = text.agg(*aggs).first().asDict()
         return (header, text), count
 
     # Groups are prepared concurrently: their passes are independent Spark jobs.
