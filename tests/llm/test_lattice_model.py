@@ -20,9 +20,11 @@ def test_marginal_sums_all_segmentations():
 
     def total(data):
         return 1.0 if not data else sum(math.exp(w) * total(data[len(p):]) for p, w in weights.items() if data.startswith(p))
-    for word in ("a", "ab", "aba", "ababab", "bbbaab"):
-        assert math.exp(lm.marginal_log_probability(word, weights, 5)) == pytest.approx(total(("▁" + word).encode()))
-    assert lm.marginal_log_probability("x", weights, 5) == -math.inf
+    found = ["a", "ab", "aba", "ababab", "bbbaab", "x", "bab", "bx"]
+    got = lm.marginal_log_probabilities(found, lm.piece_trie(weights))
+    for word, log in zip(found, got, strict=True):
+        assert math.exp(log) == pytest.approx(total(("▁" + word).encode()))
+    assert got[5] == got[7] == -math.inf
 
 
 def test_scores(spark):
@@ -46,8 +48,8 @@ def test_scores(spark):
     assert all(-1e6 < r.score < 0 for r in got)
     # Learnt weights make held-out texts likelier than equal weights do.
     equal, end = lm.piece_weights({}, 0, path)
-    longest = max(map(len, equal))
-    uniform = sum(lm.marginal_log_probability(w, equal, longest) if w else end
-                  for d, t in rows if out(d) for w in tokens(t)) / math.log(10)
+    left = [w for d, t in rows if out(d) for w in tokens(t)]
+    uniform = (lm.marginal_log_probabilities([w for w in left if w], lm.piece_trie(equal)).sum()
+               + end * left.count(None)) / math.log(10)
     assert sum(r.score for r in got if r.held_out) > 0.7 * uniform
     assert lm.score_documents(df.limit(0), path).count() == 0

@@ -17,6 +17,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -24,14 +25,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.words import words
 from tripflow.session import checkpoint_root
 from tripflow.sources.tables import read_table
 
 # Words that are broadcast; every other word is joined.
 FREQUENT_WORDS = 100_000
 SMOOTHING = 0.1
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Distinct words that a task counts before it passes them on.
+COUNTED_WORDS = 500_000
 WORD_START = "▁"
 
 
@@ -80,19 +81,73 @@ def piece_weights(counts: dict[int, int], n_ends: int, vocabulary_path: str) ->
     return {p: math.log(s) for p, s in shares.items()}, math.log((n_ends + SMOOTHING) / total)
 
 
-def marginal_log_probability(word: str, weights: dict[bytes, float], longest: int) -> float:
-    """Natural log of the summed probability of all segmentations of a word."""
-    data = (WORD_START + word).encode()
-    reached = [0.0]
-    for end in range(1, len(data) + 1):
-        ways = [reached[start] + weight for start in range(max(0, end - longest), end)
-                if (weight := weights.get(data[start:end])) is not None]
-        if len(ways) > 1:
-            most = max(ways)
-            reached.append(most + math.log(sum(math.exp(x - most) for x in ways)) if most > -math.inf else most)
-        else:
-            reached.append(ways[0] if ways else -math.inf)
-    return reached[-1]
+def piece_trie(weights: dict[bytes, float]) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces as a tree of bytes: (steps, weight of each node, minus infinity if it is no piece).
+
+    Node 0 is the root.  ``steps[i]`` is 256 times the parent of node i + 1, plus its byte.
+    """
+    nodes = {b"": 0}
+    for piece in weights:
+        for end in range(1, len(piece) + 1):
+            nodes.setdefault(piece[:end], len(nodes))
+    steps = np.fromiter((nodes[p[:-1]] * 256 + p[-1] for p in nodes if p), np.int64, len(nodes) - 1)
+    return steps, np.array([weights.get(p, -math.inf) for p in nodes])
+
+
+def marginal_log_probabilities(found: list[str], trie: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Natural log of the summed probability of all segmentations of each word.
+
+    Words of the same length go through the forward recursion together.
+    """
+    steps, weights = trie
+    child = np.zeros(256 * len(weights), np.int32)
+    child[steps] = np.arange(1, len(weights))
+    data = [(WORD_START + w).encode() for w in found]
+    sizes = np.fromiter(map(len, data), np.int64, len(data))
+    out = np.empty(len(data))
+    for size in np.unique(sizes).tolist():
+        at = np.flatnonzero(sizes == size)
+        chars = np.frombuffer(b"".join([data[i] for i in at]), np.uint8).reshape(-1, size).T.astype(np.int64)
+        reached = np.full((size + 1, len(at)), -np.inf)
+        reached[0] = 0
+        for start in range(size):
+            rows, node = np.arange(len(at)), np.zeros(len(at), np.int64)
+            for end in range(start, size):
+                node = child[node * 256 + chars[end, rows]].astype(np.int64)
+                rows, node = rows[node > 0], node[node > 0]
+                if not rows.size:
+                    break
+                reached[end + 1, rows] = np.logaddexp(reached[end + 1, rows], reached[start, rows] + weights[node])
+        out[at] = reached[size]
+    return out
+
+
+def lower_words(text: str | None) -> list[bytes]:
+    """The words of a text, letters A-Z lower-cased; none for NULL or blank text."""
+    return (text or "").encode().lower().split()
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """word, n (its number in training texts) and n_all (in all texts); ``texts`` has held_out and text."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[bool, Counter[bytes]] = {False: Counter(), True: Counter()}
+
+        def counted() -> pd.DataFrame:
+            out = pd.concat([pd.DataFrame({"word": [w.decode() for w in c], "n_all": list(c.values()), "out": out})
+                             for out, c in counts.items()])
+            for c in counts.values():
+                c.clear()
+            return out.assign(n=out["n_all"].where(~out["out"].astype(bool), 0))[["word", "n", "n_all"]]
+
+        for batch in batches:
+            for text, out in zip(batch["text"], batch["held_out"]):
+                counts[bool(out)].update(lower_words(text))
+                if sum(map(len, counts.values())) > COUNTED_WORDS:
+                    yield counted()
+        yield counted()
+
+    return (texts.select("held_out", "text").mapInPandas(count, "word string, n bigint, n_all bigint")
+            .groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all")))
 
 
 def score_documents(docs: DataFrame, vocabulary_path: str, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -107,9 +162,8 @@ def score_documents(docs: DataFrame, vocabulary_path: str, frequent_words: int =
     spark = docs.sparkSession
     checkpoint_root(spark)
     texts = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
-                        F.translate(F.coalesce(F.col("text"), F.lit("")), UPPER, LOWER).alias("text"))
-    counts = (texts.select(F.explode(words(F.col("text"))).alias("word"), (~F.col("held_out")).cast("long").alias("n"))
-              .groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_all")).checkpoint())
+                        "text")
+    counts = word_counts(texts).checkpoint()
     n_ends = texts.where(~F.col("held_out")).count()
     known = counts.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("distinct")).first()
     n_train, distinct = (known.n or 0) + n_ends, known.distinct + (n_ends > 0)
@@ -117,36 +171,31 @@ def score_documents(docs: DataFrame, vocabulary_path: str, frequent_words: int =
     # At most one row for each piece of the vocabulary.
     pieces = {r.piece: r.n for r in piece_counts(counts.where("n > 0"), vocabulary_path).collect()}
     weights, end_weight = piece_weights(pieces, n_ends, vocabulary_path)
-    weights_sent = spark.sparkContext.broadcast(weights)
+    trie = spark.sparkContext.broadcast(piece_trie(weights))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights = weights_sent.value
-        longest = max(map(len, weights))
         for batch in batches:
-            found = [marginal_log_probability(w, weights, longest) / math.log(10) for w in batch["word"]]
-            yield batch.assign(score=found)
+            yield batch.assign(score=marginal_log_probabilities(batch["word"].tolist(), trie.value) / math.log(10))
 
     scored = counts.mapInPandas(score, "word string, n bigint, n_all bigint, score double").select(
         "word", "n_all", (F.col("n") > 0).cast("int").alias("known"),
         (F.log10(F.col("n") + SMOOTHING) - base_total).alias("base"), "score").checkpoint()
-    top = scored.orderBy(F.col("n_all").desc(), "word").limit(frequent_words).collect()
-    frequent = spark.sparkContext.broadcast({r.word.encode(): (r.known, r.base, r.score) for r in top})
+    top = scored.orderBy(F.col("n_all").desc(), "word").limit(frequent_words).toArrow().to_pandas()
+    # The last row stands for words that are not frequent.
+    frequent = spark.sparkContext.broadcast((
+        {w.encode(): i for i, w in enumerate(top["word"])},
+        np.vstack([top[["known", "base", "score"]].to_numpy(float), np.zeros(3)])))
 
     def sum_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        values = frequent.value
+        places, values = frequent.value
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                found = text.encode().split()
-                hits, rare = [], []
-                for w in found:
-                    v = values.get(w)
-                    if v is None:
-                        rare.append(xxhash.xxh64_intdigest(w, 42))
-                    else:
-                        hits.append(v)
-                sums = np.array(hits).sum(0) if hits else np.zeros(3)
-                rows.append((len(found) + 1, int(sums[0]), sums[1], sums[2], np.array(rare, np.uint64).view(np.int64)))
+                found = lower_words(text)
+                at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
+                known, base, score = values[at].sum(0)
+                rare = [xxhash.xxh64_intdigest(found[i], 42) for i in np.flatnonzero(at < 0).tolist()]
+                rows.append((len(found) + 1, int(known), base, score, np.array(rare, np.uint64).view(np.int64)))
             out = pd.DataFrame(rows, columns=["n_tokens", "known", "base", "score", "rare"])
             yield pd.concat([batch[["doc_id", "held_out"]].reset_index(drop=True), out], axis=1)
 
