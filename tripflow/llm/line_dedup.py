@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from tripflow.llm.links import links_in_groups, spanning_links
 from tripflow.llm.words import BLANKS, packed, row_key
 from tripflow.operators.graph import connected_components
-from tripflow.session import checkpoint_root
+from tripflow.session import bounded_broadcast, checkpoint_root
 from tripflow.sources.tables import read_table
 
 SHINGLE_CHARS = 8
 MIN_SIMILARITY = 0.8
 # Lines of similarity 0.8 agree in one of 9 bands of 4 values in 99% of cases.
 BANDS, BAND_ROWS = 9, 4
-# Characters hashed at once.
-HASHED = 1 << 21
+# Characters hashed at once: few enough for a processor's cache.
+HASHED = 1 << 16
 
 
 def _minhash_bands(lines: list[str]) -> np.ndarray:
@@ -46,8 +46,10 @@ def _minhash_bands(lines: list[str]) -> np.ndarray:
     # Every second section is a line; those between hold windows of filling only.
     sections = np.stack([starts, starts + sizes], axis=1).ravel()[:-1]
     keys = np.zeros((len(lines), BANDS), np.uint64)
+    mixed = np.empty_like(hashes)
     for i, (factor, flip) in enumerate(zip(factors, flips)):
-        least = np.minimum.reduceat((hashes ^ flip) * factor, sections)[::2]
+        np.multiply(np.bitwise_xor(hashes, flip, out=mixed), factor, out=mixed)
+        least = np.minimum.reduceat(mixed, sections)[::2]
         band = i // BAND_ROWS
         keys[:, band] = (keys[:, band] + np.uint64(band + 1)) * np.uint64(0x9E3779B97F4A7C15) ^ least
     return keys.view(np.int64)
@@ -97,15 +99,13 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 def line_classes(lines: DataFrame) -> DataFrame:
     """line_hash and class of the distinct lines that are similar to another."""
-    banded = (lines.select("line_hash", band_keys(F.col("line")).alias("keys"))
-              .groupBy("line_hash").agg(F.first("keys").alias("keys"))
-              .select("line_hash", F.explode("keys").alias("key")))
+    banded = lines.select("line_hash", F.explode(band_keys(F.col("line"))).alias("key")).distinct()
     in_band = Window.partitionBy("key").orderBy("line_hash")
     candidates = connected_components(
         banded.select(F.col("line_hash").alias("src"), F.lag("line_hash").over(in_band).alias("dst")))
-    members = (lines.select("line_hash", "line")
-               .join(candidates.select(F.col("node").alias("line_hash"), F.col("label").alias("grp")), "line_hash")
-               .groupBy("grp", F.col("line_hash").alias("item")).agg(F.first("line").alias("line")))
+    candidates = candidates.select(F.col("node").alias("line_hash"), F.col("label").alias("grp")).checkpoint()
+    members = (lines.select("line_hash", "line").join(bounded_broadcast(candidates), "line_hash")
+               .select("grp", F.col("line_hash").alias("item"), "line").distinct())
     return connected_components(links_in_groups(members, _similar_lines)).select(
         F.col("node").alias("line_hash"), F.col("label").alias("class"))
 
