@@ -8,9 +8,11 @@ linked, and of all lines linked to one another the first stays.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.links import links_in_groups, spanning_links
@@ -25,6 +27,8 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 9, 4
 # Characters hashed at once: few enough for a processor's cache.
 HASHED = 1 << 16
+# Lines that a task remembers, so as not to pass them on again.
+REMEMBERED = 1_000_000
 
 
 def _minhash_bands(lines: list[str]) -> np.ndarray:
@@ -55,20 +59,33 @@ def _minhash_bands(lines: list[str]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def band_keys(line: Column) -> Column:
-    """MinHash band keys of a column of lines, none of them empty."""
-    @F.pandas_udf("array<bigint>")
-    def of_lines(lines: pd.Series) -> pd.Series:
-        lines, out, i = lines.str.lower().tolist(), [], 0
-        while i < len(lines):
-            k, size = i, 0
-            while k < len(lines) and (k == i or size < HASHED):
-                size += len(lines[k])
-                k += 1
-            out.extend(_minhash_bands(lines[i:k]))
-            i = k
-        return pd.Series(out)
-    return of_lines(line)
+def band_keys(lines: list[str]) -> np.ndarray:
+    """The MinHash band keys of lines, none of them empty; a row for each line."""
+    lines, out, i = [x.lower() for x in lines], [], 0
+    while i < len(lines):
+        k, size = i, 0
+        while k < len(lines) and (k == i or size < HASHED):
+            size += len(lines[k])
+            k += 1
+        out.append(_minhash_bands(lines[i:k]))
+        i = k
+    return np.concatenate(out)
+
+
+def banded_lines(lines: DataFrame) -> DataFrame:
+    """key and line_hash: a row for each band of a line; a task passes on a frequent line once."""
+    def bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
+        for batch in batches:
+            new = batch.drop_duplicates("line_hash")
+            new = new[[h not in seen for h in new["line_hash"]]]
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            seen.update(new["line_hash"])
+            if len(new):
+                yield pd.DataFrame({"key": band_keys(new["line"].tolist()).ravel(),
+                                    "line_hash": np.repeat(new["line_hash"].to_numpy(), BANDS)})
+    return lines.select("line_hash", "line").mapInPandas(bands, "key bigint, line_hash bigint")
 
 
 def _shingles(line: str) -> set[str]:
@@ -80,10 +97,11 @@ def _shingles(line: str) -> set[str]:
 def _similar_lines(rows: pd.DataFrame) -> list[tuple[int, int]]:
     sets = [_shingles(x) for x in rows["line"]]
     sizes = np.array([len(s) for s in sets])
+    keys = band_keys(rows["line"].tolist())
 
     def similar(i: int, others: np.ndarray) -> np.ndarray:
         low, high = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
-        near = low >= MIN_SIMILARITY * high
+        near = (low >= MIN_SIMILARITY * high) & (keys[others] == keys[i]).any(axis=1)
         for k in np.flatnonzero(near):
             both = len(sets[i] & sets[others[k]])
             near[k] = both >= MIN_SIMILARITY * (low[k] + high[k] - both)
@@ -99,10 +117,10 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 def line_classes(lines: DataFrame) -> DataFrame:
     """line_hash and class of the distinct lines that are similar to another."""
-    banded = lines.select("line_hash", F.explode(band_keys(F.col("line"))).alias("key")).distinct()
     in_band = Window.partitionBy("key").orderBy("line_hash")
     candidates = connected_components(
-        banded.select(F.col("line_hash").alias("src"), F.lag("line_hash").over(in_band).alias("dst")))
+        banded_lines(lines).select(F.col("line_hash").alias("src"), F.lag("line_hash").over(in_band).alias("dst"))
+        .where("src != dst"))
     candidates = candidates.select(F.col("node").alias("line_hash"), F.col("label").alias("grp")).checkpoint()
     members = (lines.select("line_hash", "line").join(bounded_broadcast(candidates), "line_hash")
                .select("grp", F.col("line_hash").alias("item"), "line").distinct())
@@ -121,12 +139,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     lines = lines_of(docs)
     classes = line_classes(lines)
+    places = lines.drop("line").checkpoint()
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "line_no")
-    distinct = lines.groupBy("line_hash").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"))
+    distinct = places.groupBy("line_hash").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n"))
     named = distinct.join(classes, "line_hash", "left").withColumn("class", F.coalesce("class", "line_hash"))
     kept = named.groupBy("class").agg(F.min("place").alias("kept"), F.sum("n").alias("n")).where("n > 1")
     repeated = named.join(kept.drop("n"), "class").select("line_hash", "kept")
-    return (lines.select("line_hash", "doc_id", "row_key", "line_no", place.alias("place"))
+    return (places.select("line_hash", "doc_id", "row_key", "line_no", place.alias("place"))
             .join(repeated, "line_hash").where(F.col("place") != F.col("kept"))
             .select("row_key", "doc_id", "line_no", F.col("kept.doc_id").alias("kept_doc_id"),
                     F.col("kept.line_no").alias("kept_line_no")))
