@@ -155,3 +155,13 @@ def test_zone_speed_profile_within_rank_bounds(spark, odd_dir):
             lo = sum(1 for x in vals if x < v - 1e-9) + 1
             hi = sum(1 for x in vals if x <= v + 1e-9)
             assert lo - 0.01 * n - 1 <= math.ceil(q * n) <= hi + 0.01 * n + 1
+
+
+def test_pagerank_keeps_only_its_result_cached(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 2.0), (3, 1, 1.0), (3, 2, 1.0)],
+                                  "src long, dst long, weight double")
+    persisted = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = persisted()
+    ranks = pagerank(edges, tol=1e-3)
+    assert persisted() <= before + 1
+    assert abs(sum(r["rank"] for r in ranks.collect()) - 1) < 1e-9

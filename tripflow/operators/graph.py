@@ -70,6 +70,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
+    step = None
     for i in range(max_iter):
         sent = trans.join(_small(ranks.select(F.col("node").alias("src"), "rank"), n, broadcast_limit),
                           "src")
@@ -82,7 +83,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         new = new.checkpoint(eager=True) if (i + 1) % CHECKPOINT_EVERY == 0 else new.cache()
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
                         F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
-        ranks.unpersist()
+        if step is not None:
+            step.unpersist()
+        step = new
         ranks = new.select("node", "has_out", "rank")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
