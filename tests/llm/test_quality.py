@@ -50,6 +50,20 @@ def test_measures_and_verdicts(spark):
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in good.collect()) == sorted([-1, 3, *range(60)])
 
 
+def test_odd_source_does_not_move_the_reference(spark):
+    # Texts made up for this test: a third of the English rows are number tables.
+    rnd = random.Random(5)
+    prose = [r for r in corpus()[:60]]
+    table = lambda: "\n".join(" ".join(str(rnd.randrange(10**6)) for _ in range(8)) for _ in range(60))
+    rows = prose + [(200 + i, table(), "en") for i in range(30)]
+    rows += [(300, table(), "it"), (301, table(), None), (302, table(), "de"), (303, prose[0][1], "en-GB"),
+             (304, " ".join("".join(rnd.choice("абвгдежзиклмнопрст") for _ in range(6)) for _ in range(200)), "ru")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = quality.document_quality(docs).collect()
+    assert {r.doc_id for r in got if r.kept} == {*range(60), 303, 304}
+    assert not any(r.base_failed for r in got)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert quality.document_quality(docs).count() == 0

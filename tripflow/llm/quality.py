@@ -1,12 +1,14 @@
-"""Quality rules: base rules on length and repetition, and divergence from a language's profile.
+"""Quality rules: base rules on length and repetition, and divergence from a language's usual text.
 
 A document's shares of character classes and of common words are compared with
-the mean shares of its language by Jensen-Shannon distance.  The profiles are
-measured over all documents, so no reference text is needed.
+the usual shares of its language by Jensen-Shannon distance.  These references
+are fixed, so that a document's verdict never depends on the other documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ MAX_CLASS_DISTANCE = 0.3
 MAX_COMMON_DISTANCE = 0.29
 
 # Character classes, each counted in what the earlier ones leave.
-CHARACTER_CLASSES = ("[a-z]+", r"[\x20\x09-\x0D]+", "[A-Z]+", "[0-9]+", r"\p{L}+", r"""[.,;:!?'"()-]+""")
+CHARACTER_CLASSES = ("[a-z]+", r"[\x20\x09-\x0D]+", "[A-Z]+", "[0-9]+", r"[\p{L}\p{M}]+", r"""[.,;:!?'"()-]+""")
 
 # Function words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -32,6 +34,27 @@ COMMON_WORDS = (
     "le la les et des est une du que qui dans pour pas par sur au "
     "el los las de en y un por con para se del su al lo").split()
 
+# Usual percentages in edited prose, rounded: character classes in the order above (the rest is
+# other characters), and function words as they stand between blanks.
+CLASS_REFERENCES = {
+    "en": (79, 16.9, 1.7, 0.3, 0, 2.1),
+    "de": (77.5, 14.6, 4, 0.3, 1.5, 2.1),
+    "fr": (75.5, 16.5, 1.8, 0.3, 3.5, 2.4),
+    "es": (77, 16.6, 1.7, 0.3, 2.3, 2.1),
+}
+COMMON_REFERENCES = {
+    "en": "the 6 of 3 and 2.7 to 2.4 in 1.8 is 1 that 1 for 0.9 it 0.9 as 0.7 was 0.8 with 0.7 be 0.6 on 0.6 "
+          "are 0.5 this 0.4 by 0.5 from 0.4 or 0.4 an 0.3",
+    "de": "der 3.3 die 3 und 2.6 in 1.7 den 1.2 von 1 zu 1 das 0.9 mit 0.8 sich 0.7 des 0.7 auf 0.6 ist 0.7 "
+          "nicht 0.6 dem 0.6 ein 0.6 auch 0.5 an 0.3",
+    "fr": "de 5 la 2.8 le 2.1 et 2 les 1.7 des 1.5 en 1.1 un 1 du 1.1 une 0.9 que 0.8 est 0.8 pour 0.7 qui 0.7 "
+          "dans 0.7 par 0.6 sur 0.5 au 0.6 pas 0.5 se 0.3 on 0.2",
+    "es": "de 6 la 3.4 que 2.6 el 2.6 en 2.3 y 2.2 los 1.5 se 1.1 del 1.1 las 1 un 0.9 por 0.9 con 0.9 para 0.6 "
+          "su 0.6 al 0.6 lo 0.4",
+}
+# Letters and blanks of any script together, digits, punctuation and other characters.
+ANY_LANGUAGE = (97.2, 0.4, 2.4, 0)
+
 
 def window_hashes(w: Column) -> Column:
     """Hash of each 3-word window of ``w``."""
@@ -106,13 +129,31 @@ def measures(docs: DataFrame, *keep: Column) -> DataFrame:
                         "classes", shares(F.col("common"), F.col("n_words")).alias("common"))
 
 
-def language_profiles(measured: DataFrame) -> DataFrame:
-    """Mean shares of each language over its documents that are long enough."""
-    def means(name: str, n: int, long_enough: Column) -> Column:
-        return F.array(*[F.avg(F.when(long_enough, F.col(name)[i])) for i in range(n)]).alias(f"{name}_mean")
-    return measured.groupBy(F.col("lang").alias("profile")).agg(
-        means("classes", len(CHARACTER_CLASSES) + 1, F.col("n_chars") >= MIN_CHARS_FOR_CLASSES),
-        means("common", len(COMMON_WORDS) + 1, F.col("n_words") >= MIN_WORDS_FOR_COMMON))
+def reference(percentages: Sequence[float]) -> Column:
+    """Shares from percentages, with the share that they leave."""
+    return F.array(*[F.lit(x / 100) for x in (*percentages, max(0.0, 100 - sum(percentages)))])
+
+
+def class_distance(lang: Column, classes: Column) -> Column:
+    """Distance of character classes from the language's reference.
+
+    Other languages may have any script, so all their letters and blanks count as one class.
+    """
+    merged = F.array(classes[0] + classes[1] + classes[2] + classes[4], classes[3], classes[5], classes[6])
+    found = jensen_shannon_distance(merged, F.array(*[F.lit(x / 100) for x in ANY_LANGUAGE]))
+    for name, percentages in CLASS_REFERENCES.items():
+        found = F.when(lang == name, jensen_shannon_distance(classes, reference(percentages))).otherwise(found)
+    return found
+
+
+def common_distance(lang: Column, common: Column) -> Column:
+    """Distance of common words from the language's reference; NULL for languages without one."""
+    found = F.lit(None).cast("double")
+    for name, listed in COMMON_REFERENCES.items():
+        percentages = dict(zip(listed.split()[::2], map(float, listed.split()[1::2])))
+        usual = reference([percentages.get(word, 0.0) for word in COMMON_WORDS])
+        found = F.when(lang == name, jensen_shannon_distance(common, usual)).otherwise(found)
+    return found
 
 
 def judge(docs: DataFrame, *keep: Column) -> DataFrame:
@@ -120,21 +161,21 @@ def judge(docs: DataFrame, *keep: Column) -> DataFrame:
 
     A document fails the base rules with fewer than 50 words, or if over half
     of its words lie in 3-word windows that it repeats.  Others are kept unless
-    their distance from the profile of their language is too large: 0.3 for
+    their distance from the reference of their language is too large: 0.3 for
     character classes (from 200 characters on), 0.29 for common words (from 150
-    words on).  Documents without a language form one of their own; NULL
-    texts count as empty.  Returns a row per input row.
+    words on).  Common words are judged in English, German, French and Spanish
+    only ("en-GB" is English); other languages, and documents without one, have
+    a reference of character classes in common.  NULL texts count as empty.
+    Returns a row per input row.
     """
     checkpoint_root(docs.sparkSession)
     measured = measures(docs, *keep).checkpoint()
-    of_language = measured.join(language_profiles(measured), F.col("lang").eqNullSafe(F.col("profile")))
+    lang = F.regexp_extract(F.lower(F.coalesce("lang", F.lit(""))), "^[a-z]+", 0)
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    classes = F.when(F.col("n_chars") >= MIN_CHARS_FOR_CLASSES,
-                     jensen_shannon_distance(F.col("classes"), F.col("classes_mean")))
-    common = F.when(F.col("n_words") >= MIN_WORDS_FOR_COMMON,
-                    jensen_shannon_distance(F.col("common"), F.col("common_mean")))
-    return of_language.select(
+    classes = F.when(F.col("n_chars") >= MIN_CHARS_FOR_CLASSES, class_distance(lang, F.col("classes")))
+    common = F.when(F.col("n_words") >= MIN_WORDS_FOR_COMMON, common_distance(lang, F.col("common")))
+    return measured.select(
         *[c for c in measured.columns if c not in ("lang", "n_chars", "classes", "common")],
         base_failed.alias("base_failed"), classes.alias("class_distance"), common.alias("common_distance")
     ).withColumn("kept", ~F.col("base_failed")
