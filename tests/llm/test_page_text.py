@@ -47,3 +47,14 @@ def test_articles(spark):
         assert (r.text, r.n_chars) == (want[r.page_id], len(want[r.page_id])), r.page_id
     assert pt.main_text(df.limit(0)).count() == 0
     assert all(json.loads(r.wrapper) is not None for r in pt.host_wrappers(df).collect())
+
+
+def texts_of(spark, rows):
+    """Text of each (page_id, url, html)."""
+    return {r.page_id: r.text for r in pt.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_host_with_two_layouts(spark):
+    rows = [(i, url, (f"<article><p>Post {i}</p></article><div>Tail {i}</div>" if i % 2 else f"<nav>Menu</nav><div><p>Manual {i}</p></div>"))
+            for i, url in enumerate(["https://a.example.org/x"] * 4 + [None, "/relative"])]
+    assert texts_of(spark, rows) == {i: f"Post {i}" if i % 2 else f"Manual {i}" for i in range(6)}

@@ -123,9 +123,14 @@ def slots(wrapper) -> set[str]:
 
 
 def article_slots(wrapper: list) -> list[str]:
-    """Paths at which a host's articles are: within article or main if it has them, else all but side blocks."""
-    own = [p for p in slots(wrapper) if "-side" not in p]
-    return sorted([p for p in own if ARTICLES & set(p.split("/"))] or own)
+    """Paths at which a host's articles can be: all but side blocks."""
+    return sorted(p for p in slots(wrapper) if "-side" not in p)
+
+
+def article_texts(page: str, slots: set[str]) -> list[str]:
+    """Texts in the slots that a page fills: within article or main if it has any there, else in all."""
+    own = [(p, t) for p, t in blocks_of(page) if p in slots]
+    return [t for p, t in own if ARTICLES & set(p.split("/"))] or [t for _, t in own]
 
 
 def host_of(url: Column) -> Column:
@@ -168,7 +173,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     @F.pandas_udf("string")
     def text(pages: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series(["\n\n".join(t for p, t in blocks_of(page) if p in own)
+        return pd.Series(["\n\n".join(article_texts(page, own))
                           for page, own in zip(pages, map(set, paths))], dtype=object)
 
     checkpoint_root(pages.sparkSession)
