@@ -54,6 +54,15 @@ def texts_of(spark, rows):
     return {r.page_id: r.text for r in pt.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
 
 
+def test_text_of_all_pages_is_template(spark):
+    page = "<body><div class=body><p>Read more in our shop</p><p>Story %d</p><p>More on %d</p><div>Share this</div></div></body>"
+    rows = [(i, f"https://a.example.org/{i}", page % (i, i)) for i in range(6)]
+    # Copies of one page, which have no template to tell.
+    rows += [(10 + i, f"https://b.example.org/{i}", "<main><p>One</p><p>Two</p></main>") for i in range(3)]
+    got = texts_of(spark, rows)
+    assert got == {i: f"Story {i}\n\nMore on {i}" for i in range(6)} | {10 + i: "One\n\nTwo" for i in range(3)}
+
+
 def test_host_with_two_layouts(spark):
     rows = [(i, url, (f"<article><p>Post {i}</p></article><div>Tail {i}</div>" if i % 2 else f"<nav>Menu</nav><div><p>Manual {i}</p></div>"))
             for i, url in enumerate(["https://a.example.org/x"] * 4 + [None, "/relative"])]

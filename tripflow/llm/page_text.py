@@ -2,9 +2,10 @@
 
 A page is read as a stream of block tags and text slots.  Repeated neighbours
 become a repeated group.  The streams of a host are then aligned one after
-another: what only some pages have becomes an optional group, so that the
-result, a regular expression without alternatives, covers all pages of the host.
-Its text slots tell where the host keeps its articles.
+another: text that is equal on all pages is the template, other text a slot, and
+what only some pages have becomes an optional group, so that the result, a regular
+expression without alternatives, covers all pages of the host.  A page's article
+is the text in the slots that the page fills, without side blocks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,16 +41,28 @@ SIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|bann
 STREAMS_PER_STEP = 64
 
 
-def blocks_of(page: str) -> Iterator[tuple[str, str]]:
+class Container:
+    """An open block: its tag, whether it is a side block, and the block around it."""
+
+    __slots__ = ("tag", "side", "around", "path")
+
+    def __init__(self, tag: str, names: str, around: Container | None, inside: bool):
+        self.tag, self.around, self.path = tag, around, None
+        self.side = tag in SIDE_BLOCKS and not (tag == "header" and inside)
+        self.side = self.side or bool(SIDE_NAMES.search(names))
+
+
+def blocks_of(page: str) -> list[tuple[str, str]]:
     """(path, text) of each text block in page order; the path names the open containers."""
-    open_blocks: list[tuple[str, str]] = []
+    open_blocks: list[Container] = []
+    found: list[tuple[Container | None, str]] = []
     text: list[str] = []
 
-    def flush() -> Iterator[tuple[str, str]]:
+    def flush() -> None:
         whole = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if whole:
-            yield "/".join(name for _, name in open_blocks), whole
+            found.append((open_blocks[-1] if open_blocks else None, whole))
 
     for m in TOKEN.finditer(page):
         tag = (m[3] or "").lower()
@@ -59,19 +73,37 @@ def blocks_of(page: str) -> Iterator[tuple[str, str]]:
             if tag == "br":
                 text.append(" ")
         else:
-            yield from flush()
+            flush()
             if tag in TEXT_BLOCKS:
                 continue
             if m[2]:
-                at = next((i for i in reversed(range(len(open_blocks))) if open_blocks[i][0] == tag), None)
+                at = next((i for i in reversed(range(len(open_blocks))) if open_blocks[i].tag == tag), None)
                 if at is not None:
                     del open_blocks[at:]
             elif not m[4].endswith("/") and tag not in ("meta", "link", "input", "source", "col", "base"):
                 names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4]))
-                inside = any(name.startswith(tuple(ARTICLES)) for _, name in open_blocks)
-                side = (tag in SIDE_BLOCKS and not (tag == "header" and inside)) or SIDE_NAMES.search(names)
-                open_blocks.append((tag, f"{tag}-side" if side else tag))
-    yield from flush()
+                open_blocks.append(Container(tag, names, open_blocks[-1] if open_blocks else None,
+                                             any(x.tag in ARTICLES for x in open_blocks)))
+    flush()
+
+    def around(block: Container | None) -> Iterator[Container]:
+        while block:
+            yield block
+            block = block.around
+
+    def path(block: Container | None) -> str:
+        if block and block.path is None:
+            block.path = "/".join(f"{x.tag}-side" if x.side else x.tag for x in reversed([*around(block)]))
+        return block.path if block else ""
+
+    return [(path(block), whole) for block, whole in found]
+
+
+def text_key(path: str, text: str) -> int:
+    """Hash of a text and its place; 0 for side blocks, whose text is never wanted."""
+    if "-side" in path:
+        return 0
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode(errors="replace"), digest_size=8).digest(), signed=True)
 
 
 def fold(stream: list) -> list:
@@ -119,33 +151,56 @@ def _tuples(x):
 
 def slots(wrapper) -> set[str]:
     """The paths of a wrapper's text slots."""
-    return {p for kind, inner in wrapper for p in ([inner] if kind == "#" else slots(inner))}
+    return {p for kind, inner in wrapper if kind != "=" for p in ([inner] if kind == "#" else slots(inner))}
+
 
+def template_keys(wrapper) -> set[int]:
+    """Keys of the texts that a wrapper has on every page."""
+    return {k for kind, inner in wrapper if kind in "=+" for k in ([inner] if kind == "=" else template_keys(inner))}
 
-def article_slots(wrapper: list) -> list[str]:
-    """Paths at which a host's articles can be: all but side blocks."""
-    return sorted(p for p in slots(wrapper) if "-side" not in p)
 
+def article_texts(page: str, template: set[int]) -> list[str]:
+    """Texts in the slots that a page fills: within article or main if it has any there, else in all but side blocks.
 
-def article_texts(page: str, slots: set[str]) -> list[str]:
-    """Texts in the slots that a page fills: within article or main if it has any there, else in all."""
-    own = [(p, t) for p, t in blocks_of(page) if p in slots]
-    return [t for p, t in own if ARTICLES & set(p.split("/"))] or [t for _, t in own]
+    Texts of the template are no slots.
+    """
+    own = [(p, t) for p, t in blocks_of(page) if "-side" not in p]
+    own = [(p, t) for p, t in own if ARTICLES & set(p.split("/"))] or own
+    return [t for p, t in own if not template or text_key(p, t) not in template]
 
 
 def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
 
 
+def common_texts(streams: DataFrame) -> DataFrame:
+    """host and the keys of the texts that all its pages have in the same place."""
+    n_pages = streams.groupBy("host").agg(F.count("*").alias("n_pages"))
+    found = (streams.select("host", F.explode(F.array_distinct("keys")).alias("key")).where("key != 0")
+             .groupBy("host", "key").agg(F.count("*").alias("n")))
+    return (found.join(n_pages, "host").where("n = n_pages")
+            .groupBy("host").agg(F.sort_array(F.collect_list("key")).alias("common")))
+
+
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """host, wrapper (JSON) and article_paths, inferred from all pages of each host.
+    """host, wrapper (JSON) and template (text keys), inferred from all pages of each host.
 
-    Equal streams are combined first.  A host's streams are aligned in parts, and
-    the parts' wrappers with one another.
+    A text that all pages have is marked as such, all others are slots.  Equal
+    streams are then combined.  A host's streams are aligned in parts, and the
+    parts' wrappers with one another; marked texts that pages have in another
+    order become optional and with that slots.  Pages that are mostly the same
+    are copies of one another, from which no template can be told.
     """
+    @F.pandas_udf("paths array<string>, keys array<bigint>")
+    def blocks(texts: pd.Series) -> pd.DataFrame:
+        found = [blocks_of(t) for t in texts]
+        return pd.DataFrame({"paths": [[p for p, _ in x] for x in found],
+                             "keys": [[text_key(p, t) for p, t in x] for x in found]})
+
     @F.pandas_udf("string")
-    def stream(texts: pd.Series) -> pd.Series:
-        return pd.Series([json.dumps(fold([("#", path) for path, _ in blocks_of(t)])) for t in texts], dtype=object)
+    def stream(paths: pd.Series, keys: pd.Series, common: pd.Series) -> pd.Series:
+        return pd.Series([json.dumps(fold([("=", int(k)) if k in same else ("#", p) for p, k in zip(ps, ks)]))
+                          for ps, ks, same in zip(paths, keys, map(set, common))], dtype=object)
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
         wrapper: list = []
@@ -153,34 +208,42 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
             found = list(_tuples(json.loads(text)))
             wrapper = align(wrapper, found) if i else found
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "stream": [json.dumps(wrapper)],
-                             "paths": [article_slots(wrapper)]})
-
-    schema = "host string, stream string, paths array<string>"
-    streams = pages.select(host_of(F.col("url")).alias("host"),
-                           stream(F.coalesce(F.col("html"), F.lit(""))).alias("stream")).distinct()
+                             "template": [sorted(template_keys(wrapper))]})
+
+    schema = "host string, stream string, template array<bigint>"
+    parsed = pages.select(host_of(F.col("url")).alias("host"),
+                          blocks(F.coalesce(F.col("html"), F.lit(""))).alias("found")).select(
+        "host", "found.*").where(F.size("paths") > 0).checkpoint()
+    common = common_texts(parsed).checkpoint()
+    own = F.size(F.filter("keys", lambda k: k != 0))
+    same = F.size(F.filter("keys", lambda k: F.array_contains("common", k)))
+    varied = (parsed.join(bounded_broadcast(common), "host").groupBy("host")
+              .agg(F.max(2 * (own - same) >= same).alias("varied"), F.first("common").alias("common"))
+              .where("varied").select("host", "common").checkpoint())
+    streams = parsed.join(bounded_broadcast(varied), "host", "left").select(
+        "host", stream("paths", "keys", F.coalesce("common", F.array().cast("array<bigint>"))).alias("stream")).distinct()
     parts = (streams.withColumn("part", F.pmod(F.xxhash64("stream"), F.lit(STREAMS_PER_STEP)))
              .groupBy("host", "part").applyInPandas(merged, schema))
-    return parts.groupBy("host").applyInPandas(merged, schema).select(
-        "host", F.col("stream").alias("wrapper"), F.col("paths").alias("article_paths"))
+    return parts.groupBy("host").applyInPandas(merged, schema).withColumnRenamed("stream", "wrapper")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every row.
 
-    Blocks are in page order with two line ends between them.  NULL and empty
-    pages, and pages without an article, have an empty text.  Pages without a
-    host share one wrapper.
+    Blocks are in page order with two line ends between them.  Text that all
+    pages of a host share is left out.  NULL and empty pages, and pages without
+    an article, have an empty text.  Pages without a host share one wrapper.
     """
     @F.pandas_udf("string")
-    def text(pages: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series(["\n\n".join(article_texts(page, own))
-                          for page, own in zip(pages, map(set, paths))], dtype=object)
+    def text(pages: pd.Series, templates: pd.Series) -> pd.Series:
+        return pd.Series(["\n\n".join(article_texts(page, template))
+                          for page, template in zip(pages, map(set, templates))], dtype=object)
 
     checkpoint_root(pages.sparkSession)
-    wrappers = bounded_broadcast(host_wrappers(pages).select("host", "article_paths").checkpoint())
+    wrappers = bounded_broadcast(host_wrappers(pages).select("host", "template").where(F.size("template") > 0).checkpoint())
     return pages.select("page_id", "url", F.coalesce(F.col("html"), F.lit("")).alias("html"),
-                        host_of(F.col("url")).alias("host")).join(wrappers, "host").select(
-        "page_id", "url", text("html", "article_paths").alias("text")).withColumn(
+                        host_of(F.col("url")).alias("host")).join(wrappers, "host", "left").select(
+        "page_id", "url", text("html", F.coalesce("template", F.array().cast("array<bigint>"))).alias("text")).withColumn(
             "n_chars", F.length("text").cast("long"))
 
 
