@@ -67,3 +67,11 @@ def test_host_with_two_layouts(spark):
     rows = [(i, url, (f"<article><p>Post {i}</p></article><div>Tail {i}</div>" if i % 2 else f"<nav>Menu</nav><div><p>Manual {i}</p></div>"))
             for i, url in enumerate(["https://a.example.org/x"] * 4 + [None, "/relative"])]
     assert texts_of(spark, rows) == {i: f"Post {i}" if i % 2 else f"Manual {i}" for i in range(6)}
+
+
+def test_layout_names_are_no_side_blocks():
+    text = lambda page: pt.article_texts(page, set())
+    assert text('<html class="nav-open"><body class="single-post has-sidebar"><article class="post share">A</article></body>') == ["A"]
+    assert text('<body><div class="page no-sidebar"><div>A</div><div class="sidebar">B</div></div></body>') == ["A"]
+    assert text('<div class="layout sidebar"><main><h1>T</h1><div class="social wide"><article>A long text</article></div>'
+                '<div class="comments"><article>A comment that is longer</article></div></main></div>') == ["T", "A long text"]

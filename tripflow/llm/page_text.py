@@ -38,23 +38,33 @@ SIDE_BLOCKS = frozenset("nav footer aside form button dialog menu header".split(
 SIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|"
                         r"cookies?|consent|notice|newsletter|subscribe|signup|login|share|social|related|comments?|"
                         r"replies|disqus|popup|modal)(?:$|[\s_-])", re.I)
+# Names such as has-sidebar tell how a page is laid out, not what a block is.
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S+", re.I)
+# These hold articles of others: reader comments and links to further pages.
+OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:related|comments?|replies|disqus)(?:$|[\s_-])", re.I)
 STREAMS_PER_STEP = 64
 
 
 class Container:
     """An open block: its tag, whether it is a side block, and the block around it."""
 
-    __slots__ = ("tag", "side", "around", "path")
+    __slots__ = ("tag", "side", "fixed", "around", "n_chars", "path")
 
     def __init__(self, tag: str, names: str, around: Container | None, inside: bool):
-        self.tag, self.around, self.path = tag, around, None
+        self.tag, self.around, self.n_chars, self.path = tag, around, 0, None
         self.side = tag in SIDE_BLOCKS and not (tag == "header" and inside)
-        self.side = self.side or bool(SIDE_NAMES.search(names))
+        # Whether it stays a side block even if it holds the longest article.
+        self.fixed = self.side
+        if not self.side and tag not in ("html", "body", *ARTICLES):
+            names = LAYOUT_NAMES.sub("", names)
+            self.side = bool(SIDE_NAMES.search(names))
+            self.fixed = bool(OTHERS_NAMES.search(names))
 
 
 def blocks_of(page: str) -> list[tuple[str, str]]:
     """(path, text) of each text block in page order; the path names the open containers."""
     open_blocks: list[Container] = []
+    articles: list[Container] = []
     found: list[tuple[Container | None, str]] = []
     text: list[str] = []
 
@@ -63,6 +73,9 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
         text.clear()
         if whole:
             found.append((open_blocks[-1] if open_blocks else None, whole))
+            article = next((x for x in reversed(open_blocks) if x.tag in ARTICLES), None)
+            if article:
+                article.n_chars += len(whole)
 
     for m in TOKEN.finditer(page):
         tag = (m[3] or "").lower()
@@ -84,6 +97,8 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
                 names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4]))
                 open_blocks.append(Container(tag, names, open_blocks[-1] if open_blocks else None,
                                              any(x.tag in ARTICLES for x in open_blocks)))
+                if tag in ARTICLES:
+                    articles.append(open_blocks[-1])
     flush()
 
     def around(block: Container | None) -> Iterator[Container]:
@@ -91,6 +106,10 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
             yield block
             block = block.around
 
+    own = [x for x in articles if not any(y.fixed for y in around(x))]
+    for block in around(max(own, key=lambda x: x.n_chars, default=None)):
+        block.side = False
+
     def path(block: Container | None) -> str:
         if block and block.path is None:
             block.path = "/".join(f"{x.tag}-side" if x.side else x.tag for x in reversed([*around(block)]))
