@@ -75,3 +75,8 @@ def test_layout_names_are_no_side_blocks():
     assert text('<body><div class="page no-sidebar"><div>A</div><div class="sidebar">B</div></div></body>') == ["A"]
     assert text('<div class="layout sidebar"><main><h1>T</h1><div class="social wide"><article>A long text</article></div>'
                 '<div class="comments"><article>A comment that is longer</article></div></main></div>') == ["T", "A long text"]
+
+
+def test_head_without_end():
+    for head in ("<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title><style>p{}</style>", "<head><title>T</title></head>"):
+        assert pt.article_texts(f"<!DOCTYPE html><html>{head}<p>A</p><p>B</p>", set()) == ["A", "B"]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripflow.session import bounded_broadcast, checkpoint_root
 from tripflow.sources.tables import read_table
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|head)\b.*?"
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?"
                    r"(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|[^<]+|<",
                    re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -87,7 +87,7 @@ def blocks_of(page: str) -> list[tuple[str, str]]:
                 text.append(" ")
         else:
             flush()
-            if tag in TEXT_BLOCKS:
+            if tag in TEXT_BLOCKS or tag == "head":
                 continue
             if m[2]:
                 at = next((i for i in reversed(range(len(open_blocks))) if open_blocks[i].tag == tag), None)
