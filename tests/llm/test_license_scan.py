@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 from tripflow.llm import license_scan
 
@@ -52,6 +53,24 @@ def test_licenses_match_a_plain_scan(spark):
         (7, "Apache-2.0"), (None, "GPL-2.0"), (12, "MIT"), (12, "Apache-2.0")}
 
 
+def test_licenses_within_longer_passages(spark):
+    mit = " ".join(dict(license_scan.LICENSE_PARAGRAPHS)["MIT"].split())
+    comment = "/*\n * Copyright someone\n *\n" + "".join(f" * {x}\n" for x in textwrap.wrap(mit, 60)) + " *\n * The end\n */\nint x;"
+    # Texts made up for this test.
+    rows = [
+        (1, comment),
+        (2, "Copyright (c) 2019 The Foo Authors. All rights reserved. Released under the MIT License."),
+        (3, "We walked along the river for a day. This work is licensed under CC BY-SA 4.0. Then we went home."),
+        (4, "One part is licensed under the GNU General Public License, version 2 and the other one is "
+            "released under the ISC License, as the authors wished."),
+        (5, "Released under the MIT License.\nParts of it, as said, are distributed under the MIT License by others."),
+        (6, "The license to drive was released under the old rules, and the public license office closed."),
+    ]
+    got = license_scan.license_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, r.n_passages) for r in got} == {
+        (1, "MIT", 1), (2, "MIT", 1), (3, "CC-BY-SA-4.0", 1), (4, "GPL-2.0", 1), (4, "ISC", 1), (5, "MIT", 2)}
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert license_scan.license_passages(docs).count() == 0

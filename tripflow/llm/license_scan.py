@@ -1,17 +1,23 @@
 """License scan: passages of a text that match a license template.
 
-A passage is a line or a paragraph.  Normalised, it is compared with notices and
-license texts by the Dice coefficient of their sets of word pairs.
+A passage is a line, a paragraph, or a run of words as long as a template anywhere in
+the text.  Normalised, it is compared with notices and license texts by the Dice
+coefficient of their sets of word pairs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.session import checkpoint_root
 from tripflow.sources.tables import read_table
 
 MIN_DICE = 0.8
+WHOLE = "struct<passage string, best struct<dice double, spdx string>>"
+HIT = "struct<pair string, at int, start int, near array<string>>"
 
 # SPDX identifiers and the names that notices give these licenses.
 LICENSE_NAMES = {
@@ -82,11 +88,12 @@ def passages(text: Column) -> Column:
     return F.array_union(F.split(text, r"\r?\n"), F.split(text, r"\n[\x20\t\r]*\n"))
 
 
-def template_pairs(spark: SparkSession, texts: list[tuple[str, str]]) -> list[tuple[str, list[str]]]:
-    """Identifier and word pairs of each template, normalised as passages are."""
+def template_pairs(spark: SparkSession, texts: list[tuple[str, str]]) -> list[tuple[str, list[str], int]]:
+    """Identifier, word pairs and number of words of each template, normalised as passages are."""
     rows = F.array(*[F.struct(F.lit(i).alias("spdx"), F.lit(t).alias("text")) for i, t in texts])
     found = spark.range(1).select(F.inline(rows)).select("spdx", normalised_words(F.col("text")).alias("w"))
-    return [(r.spdx, r.pairs) for r in found.select("spdx", word_pairs(F.col("w")).alias("pairs")).collect()]
+    return [(r.spdx, r.pairs, r.n) for r in found.select(
+        "spdx", word_pairs(F.col("w")).alias("pairs"), F.size("w").alias("n")).collect()]
 
 
 def best_match(pairs: Column, known: list[tuple[str, list[str]]], min_dice: float) -> Column:
@@ -104,6 +111,57 @@ def best_match(pairs: Column, known: list[tuple[str, list[str]]], min_dice: floa
     return F.array_max(F.filter(scored, lambda s: s["dice"] >= min_dice))
 
 
+def anchors(known: list[tuple[str, list[str], int]], min_dice: float) -> list[tuple[str, str, int, int, list[str]]]:
+    """Pair, license, place of the pair, length in words and pairs of each template, for its rarest pairs.
+
+    A passage near enough has at least one of them, as it can't lack so many.  Long pairs are taken as rare.
+    """
+    found = []
+    for spdx, pairs, n_words in known:
+        may_lack = len(pairs) - math.ceil(len(pairs) * min_dice / (2 - min_dice))
+        rare = sorted(range(len(pairs)), key=lambda i: -len(pairs[i]))[:may_lack + 1]
+        found += [(pairs[i], spdx, i, n_words, pairs) for i in rare]
+    return found
+
+
+def anchor_hits(text: Column, anchor_pairs: list[str], longest: int) -> Column:
+    """Where a text has one of the anchor pairs: the pair, its place and the words around it."""
+    firsts = sorted({pair.split(" ")[0] for pair in anchor_pairs})
+    def hits(w: Column) -> Column:
+        pair = lambda i: F.concat(F.get(w, i), F.lit(" "), F.get(w, i + 1))
+        places = F.filter(F.transform(w, lambda x, i: F.when(x.isin(firsts), i)), lambda i: i.isNotNull())
+        places = F.filter(places, lambda i: F.coalesce(pair(i).isin(anchor_pairs), F.lit(False)))
+        return F.transform(places, lambda i: F.struct(
+            pair(i).alias("pair"), i.alias("at"), F.greatest(F.lit(0), i - longest).alias("start"),
+            F.slice(w, F.greatest(F.lit(0), i - longest) + 1, F.lit(2 * longest)).alias("near")))
+    return F.flatten(F.transform(F.array(normalised_words(text)), hits))
+
+
+def embedded_passages(hits: DataFrame, known: list[tuple[str, list[str], int]], min_dice: float) -> DataFrame:
+    """doc_id, passage and best match of runs of words around the anchor ``hits`` of each text.
+
+    Of overlapping runs only the nearest to its template counts.
+    """
+    table = hits.sparkSession.createDataFrame(
+        anchors(known, min_dice), "pair string, spdx string, place int, n_words int, pairs array<string>")
+    first = F.greatest(F.lit(0), F.col("at") - F.col("place"))
+    runs = hits.join(F.broadcast(table), "pair").select(
+        "doc_id", "row", "spdx", "pairs", first.alias("first"),
+        F.slice("near", first - F.col("start") + 1, F.col("n_words")).alias("w")).distinct()
+    runs = runs.select("*", word_pairs(F.col("w")).alias("own"))
+    runs = runs.select("doc_id", "row", "first", F.struct(
+        (2 * F.size(F.array_intersect("own", "pairs")) / (F.size("own") + F.size("pairs"))).alias("dice"),
+        F.size("w").alias("n"), "spdx", F.array_join("w", " ").alias("passage")).alias("run"))
+    runs = runs.where(F.col("run.dice") >= min_dice).groupBy("doc_id", "row", "first").agg(F.max("run").alias("run"))
+    of_text = runs.groupBy("doc_id", "row").agg(F.collect_list(F.struct("run", "first")).alias("runs"))
+    nearest = F.filter("runs", lambda x: ~F.exists("runs", lambda y: (
+        (y["first"] < x["first"] + x["run"]["n"]) & (x["first"] < y["first"] + y["run"]["n"])
+        & (F.struct(y["run"]["dice"], y["run"]["n"], y["first"]) > F.struct(x["run"]["dice"], x["run"]["n"], x["first"])))))
+    return of_text.select("doc_id", F.explode(nearest).alias("x")).select(
+        "doc_id", F.col("x.run.passage").alias("passage"),
+        F.struct("x.run.dice", "x.run.spdx").alias("best"))
+
+
 def license_passages(docs: DataFrame, texts: list[tuple[str, str]] | None = None,
                      min_dice: float = MIN_DICE) -> DataFrame:
     """Licenses that documents name or quote: a row per doc_id and license.
@@ -111,11 +169,15 @@ def license_passages(docs: DataFrame, texts: list[tuple[str, str]] | None = None
     Gives doc_id, license (SPDX identifier), dice and passage of the best match
     and n_passages, the number of matches; a passage that a document repeats
     counts once.  A passage goes to its nearest template only; of equally near
-    ones, to the last identifier in alphabetical order.  ``texts`` replaces the
-    built-in templates.  NULL, empty and unlicensed texts give no row; rows that
-    share a doc_id, NULL included, are taken together.
+    ones, to the last identifier in alphabetical order.  What lies within longer
+    lines or paragraphs, or is wrapped in a comment, is found in the text that
+    whole lines and paragraphs leave; its passage is given as normalised words.
+    ``texts`` replaces the built-in templates.  NULL, empty and unlicensed texts
+    give no row; rows that share a doc_id, NULL included, are taken together.
     """
-    known = [(i, p) for i, p in template_pairs(docs.sparkSession, texts or templates()) if p]
+    checkpoint_root(docs.sparkSession)
+    measured = [x for x in template_pairs(docs.sparkSession, texts or templates()) if x[1]]
+    known = [(i, p) for i, p, _ in measured]
     vocabulary = sorted({pair for _, p in known for pair in p})
     shortest = min(len(p) for _, p in known)
     # Dice d needs this share of a passage's pairs to be shared, whatever the template's size.
@@ -129,9 +191,21 @@ def license_passages(docs: DataFrame, texts: list[tuple[str, str]] | None = None
                      >= F.greatest(F.lit(1.0), min_share * F.size(x["pairs"])))
     found = F.transform(found, lambda x: F.struct(
         x["passage"].alias("passage"), best_match(x["pairs"], known, min_dice).alias("best")))
-    found = docs.select("doc_id", F.inline(found))
+    found = F.filter(found, lambda x: x["best"].isNotNull())
+    anchor_pairs = sorted({x[0] for x in anchors(measured, min_dice)})
+    # A removed passage leaves a word of its own, so that its neighbours don't become a pair.
+    rest = F.aggregate("found", F.col("text"), lambda t, x: F.replace(t, x["passage"], F.lit(" 0removed0 ")))
+    hits = anchor_hits(rest, anchor_pairs, max(n for _, _, n in measured))
+    both = docs.select("doc_id", "text", found.alias("found")).select(
+        "doc_id", F.xxhash64("text").alias("row"), "found", hits.alias("hits"))
+    both = both.select("doc_id", "row", F.explode(F.concat(
+        F.transform("found", lambda x: F.struct(x.alias("whole"), F.lit(None).cast(HIT).alias("hit"))),
+        F.transform("hits", lambda x: F.struct(F.lit(None).cast(WHOLE).alias("whole"), x.cast(HIT).alias("hit"))))).alias("x")
+    ).checkpoint()
+    whole = both.where("x.whole is not null").select("doc_id", "x.whole.passage", "x.whole.best")
+    embedded = embedded_passages(both.where("x.hit is not null").select("doc_id", "row", "x.hit.*"), measured, min_dice)
     best = F.max(F.struct("best.dice", "passage"))
-    return (found.where("best is not null").groupBy("doc_id", F.col("best.spdx").alias("license"))
+    return (whole.unionByName(embedded).groupBy("doc_id", F.col("best.spdx").alias("license"))
             .agg(best.alias("top"), F.countDistinct("passage").alias("n_passages"))
             .select("doc_id", "license", "top.dice", "top.passage", "n_passages"))
 
