@@ -71,6 +71,17 @@ def test_licenses_within_longer_passages(spark):
         (1, "MIT", 1), (2, "MIT", 1), (3, "CC-BY-SA-4.0", 1), (4, "GPL-2.0", 1), (4, "ISC", 1), (5, "MIT", 2)}
 
 
+def test_quoted_text_of_each_license(spark):
+    quotes = [(spdx, " ".join(text.split())) for spdx, text in license_scan.LICENSE_PARAGRAPHS]
+    assert {spdx for spdx, _ in quotes} == set(license_scan.LICENSE_NAMES)
+    rows = [(i, "As its authors say:\n" + textwrap.fill(text, 70) + "\nThat is all.") for i, (_, text) in enumerate(quotes)]
+    # The conditions of the BSD license with three clauses, as they follow one another.
+    bsd = dict(quotes)["BSD-2-Clause"].split("THIS")
+    rows.append((-1, f"2. {bsd[0]}\n3. {dict(quotes)['BSD-3-Clause']}\nTHIS{bsd[1]}"))
+    got = license_scan.license_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in got} == {(i, spdx) for i, (spdx, _) in enumerate(quotes)} | {(-1, "BSD-3-Clause")}
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert license_scan.license_passages(docs).count() == 0

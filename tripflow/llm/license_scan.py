@@ -16,6 +16,8 @@ from tripflow.session import checkpoint_root
 from tripflow.sources.tables import read_table
 
 MIN_DICE = 0.8
+# Stands in a text for words that a whole line or paragraph has matched.
+GAP = "0removed0"
 WHOLE = "struct<passage string, best struct<dice double, spdx string>>"
 HIT = "struct<pair string, at int, start int, near array<string>>"
 
@@ -46,8 +48,70 @@ NOTICES = ("Licensed under {name}", "Released under {name}", "Distributed under
            "This work is licensed under {name}", "This project is licensed under {name}",
            "SPDX-License-Identifier: {spdx}")
 
-# Paragraphs by which full license texts and file headers are known.
+CREATIVE_COMMONS = {
+    "CC-BY-4.0": "Attribution", "CC-BY-NC-4.0": "Attribution-NonCommercial",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives", "CC-BY-SA-4.0": "Attribution-ShareAlike",
+}
+CREATIVE_COMMONS_PARAGRAPHS = (
+    "licensed under a Creative Commons {name} 4.0 International License",
+    """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
+        conditions of this Creative Commons {name} 4.0 International Public License ("Public License").""")
+
+# File headers of the GNU licenses: identifier, what is licensed, license and version.
+GNU_HEADERS = (
+    ("AGPL-3.0", "program", "Affero General", "3"), ("GPL-2.0", "program", "General", "2"),
+    ("LGPL-2.1", "library", "Lesser General", "2.1"), ("LGPL-3.0", "library", "Lesser General", "3"))
+GNU_HEADER = """This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name}
+    Public License as published by the Free Software Foundation; either version {version} of the License, or (at your
+    option) any later version."""
+
+# Paragraphs by which full license texts and file headers are known.  The opening words of the
+# BSD licenses are common to several licenses and can't tell which one it is.
 LICENSE_PARAGRAPHS = (
+    *((spdx, text.format(name=name)) for spdx, name in CREATIVE_COMMONS.items() for text in CREATIVE_COMMONS_PARAGRAPHS),
+    *((spdx, GNU_HEADER.format(work=work, name=name, version=version)) for spdx, work, name, version in GNU_HEADERS),
+    ("AGPL-3.0", """The GNU Affero General Public License is a free, copyleft license for software and other kinds of
+        works, specifically designed to ensure cooperation with the community in the case of network server
+        software."""),
+    ("Apache-1.1", """The end-user documentation included with the redistribution, if any, must include the following
+        acknowledgment: "This product includes software developed by the Apache Software Foundation
+        (http://www.apache.org/)." Alternately, this acknowledgment may appear in the software itself, if and
+        wherever such third-party acknowledgments normally appear."""),
+    ("Apache-2.0", """Subject to the terms and conditions of this License, each Contributor hereby grants to You a
+        perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce,
+        prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and
+        such Derivative Works in Source or Object form."""),
+    ("BSD-2-Clause", """Redistributions in binary form must reproduce the above copyright notice, this list of
+        conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS
+        OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO,"""),
+    ("BSD-3-Clause", """Neither the name of the copyright holder nor the names of its contributors may be used to
+        endorse or promote products derived from this software without specific prior written permission."""),
+    ("CC0-1.0", """To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer hereby
+        overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of
+        Affirmer's Copyright and Related Rights and associated claims and causes of action"""),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse
+        Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"""),
+    ("EPL-2.0", """THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE ("AGREEMENT").
+        ANY USE, REPRODUCTION OR DISTRIBUTION OF THE PROGRAM CONSTITUTES RECIPIENT'S ACCEPTANCE OF THIS
+        AGREEMENT."""),
+    ("GPL-2.0", """This License applies to any program or other work which contains a notice placed by the copyright
+        holder saying it may be distributed under the terms of this General Public License. The "Program", below,
+        refers to any such program or work"""),
+    ("GPL-3.0", """The GNU General Public License is a free, copyleft license for software and other kinds of
+        works."""),
+    ("LGPL-2.1", """This license, the Lesser General Public License, applies to some specially designated software
+        packages--typically libraries--of the Free Software Foundation and other authors who decide to use it."""),
+    ("LGPL-3.0", """This version of the GNU Lesser General Public License incorporates the terms and conditions of
+        version 3 of the GNU General Public License, supplemented by the additional permissions listed below."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+        the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("MPL-2.0", """Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license: under
+        intellectual property rights (other than patent or trademark) Licensable by such Contributor to use,
+        reproduce, make available, modify, display, perform, distribute, and otherwise exploit its
+        Contributions"""),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0"""),
@@ -151,7 +215,7 @@ def embedded_passages(hits: DataFrame, known: list[tuple[str, list[str], int]],
     runs = runs.select("*", word_pairs(F.col("w")).alias("own"))
     runs = runs.select("doc_id", "row", "first", F.struct(
         (2 * F.size(F.array_intersect("own", "pairs")) / (F.size("own") + F.size("pairs"))).alias("dice"),
-        F.size("w").alias("n"), "spdx", F.array_join("w", " ").alias("passage")).alias("run"))
+        F.size("w").alias("n"), "spdx", F.array_join(F.array_remove("w", GAP), " ").alias("passage")).alias("run"))
     runs = runs.where(F.col("run.dice") >= min_dice).groupBy("doc_id", "row", "first").agg(F.max("run").alias("run"))
     of_text = runs.groupBy("doc_id", "row").agg(F.collect_list(F.struct("run", "first")).alias("runs"))
     nearest = F.filter("runs", lambda x: ~F.exists("runs", lambda y: (
@@ -193,9 +257,11 @@ def license_passages(docs: DataFrame, texts: list[tuple[str, str]] | None = None
         x["passage"].alias("passage"), best_match(x["pairs"], known, min_dice).alias("best")))
     found = F.filter(found, lambda x: x["best"].isNotNull())
     anchor_pairs = sorted({x[0] for x in anchors(measured, min_dice)})
-    # A removed passage leaves a word of its own, so that its neighbours don't become a pair.
-    rest = F.aggregate("found", F.col("text"), lambda t, x: F.replace(t, x["passage"], F.lit(" 0removed0 ")))
-    hits = anchor_hits(rest, anchor_pairs, max(n for _, _, n in measured))
+    longest = max(n for _, _, n in measured)
+    # Removed passages leave a gap that no run of words reaches across.
+    gap = f" {GAP}" * longest + " "
+    rest = F.aggregate("found", F.col("text"), lambda t, x: F.replace(t, x["passage"], F.lit(gap)))
+    hits = anchor_hits(rest, anchor_pairs, longest)
     both = docs.select("doc_id", "text", found.alias("found")).select(
         "doc_id", F.xxhash64("text").alias("row"), "found", hits.alias("hits"))
     both = both.select("doc_id", "row", F.explode(F.concat(
