@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tripflow.llm.words import row_key, words
+from tripflow.llm.words import words
 from tripflow.session import checkpoint_root, new_work_dir
 
 MIN_WORDS = 6
@@ -30,12 +30,12 @@ TILE_WORDS = 4096
 RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
 
 
-def z_function(items: list[int]) -> list[int]:
-    """For each position, how many items from there on equal those at the start."""
+def z_function(items: list[int], upto: int) -> list[int]:
+    """For each position below ``upto``, how many items from there on equal those at the start."""
     n = len(items)
-    z = [n] * n
+    z = [0] * upto
     left = right = 0
-    for i in range(1, n):
+    for i in range(1, min(upto, n)):
         k = min(z[i - left], right - i) if i < right else 0
         while i + k < n and items[k] == items[i + k]:
             k += 1
@@ -52,45 +52,50 @@ def word_numbers(text: str) -> np.ndarray:
     return np.fromiter(map(number.__getitem__, found), np.int64, len(found))
 
 
-def candidate_blocks(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Octaves k with the multiples of k at which a run of that octave may pass.
+def candidates(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Octaves k with multiples of k and periods that may hold from there on, in this order.
 
     A run of period q holds at least two neighbouring blocks of k words that come
-    again q words later.  Blocks are compared by hashes, which can only add blocks.
+    again q words later.  Blocks are compared by hashes, which can only add some.
     """
     n, k = len(numbers), 1
-    hashes = (numbers.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    hashes ^= hashes >> np.uint64(29)
+    hashes = (numbers.astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1)
+    hashes ^= hashes >> np.uint32(15)
     while n >= MIN_PERIODS * k:
         blocks = len(hashes) // k
-        later = np.zeros(blocks * k, np.uint64)
-        later[:len(hashes[k:])] = hashes[k:][:blocks * k]
-        same = (later.reshape(blocks, k) == hashes[:blocks * k:k, None]).any(axis=1)
-        same[1:-1] &= same[:-2] | same[2:]
+        later = np.zeros(blocks * k, np.uint32)
+        later[:len(hashes) - k] = hashes[k:][:blocks * k]
+        same = later.reshape(blocks, k) == hashes[:blocks * k:k, None]
         if same.any():
-            yield k, np.flatnonzero(same) * k
-        hashes = hashes[:-k] * np.uint64(0xD6E8FEB86659FD93) + hashes[k:]
-        hashes ^= hashes >> np.uint64(31)
+            pair = np.zeros((blocks + 1, k), bool)
+            pair[1:-1] = same[:-1] & same[1:]
+            block, q = np.nonzero(pair[:-1] | pair[1:])
+            if len(block):
+                yield k, block * k, q + k
+        hashes = hashes[:-k] * np.uint32(0x85EBCA77) + hashes[k:]
         k *= 2
 
 
 def tiles(texts: DataFrame) -> DataFrame:
-    """row_key, octave, begin, blocks and numbers of each tile that may hold part of a run."""
+    """a, b, octave, begin, blocks, periods and numbers of each tile that may hold part of a run.
+
+    ``texts`` has text and its key (a, b).
+    """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for a, b, text in zip(batch["a"], batch["b"], batch["text"]):
                 numbers = word_numbers(text)
-                for k, at in candidate_blocks(numbers):
-                    core = max(8 * k, TILE_WORDS)
-                    for _, blocks in itertools.groupby(at.tolist(), lambda x: x // core):
-                        blocks = list(blocks)
-                        begin = max(0, blocks[0] - 2 * k)
-                        yield pd.DataFrame({"a": a, "b": b, "octave": k, "begin": begin, "blocks": [blocks],
-                                            "numbers": [numbers[begin:blocks[-1] + 4 * k]]})
+                for k, blocks, periods in candidates(numbers):
+                    core = blocks // max(8 * k, TILE_WORDS)
+                    ends = np.flatnonzero(np.diff(core, append=-1)) + 1
+                    for i, j in zip([0, *ends], ends):
+                        begin = max(0, int(blocks[i]) - 2 * k)
+                        yield pd.DataFrame({"a": a, "b": b, "octave": k, "begin": begin, "blocks": [blocks[i:j]],
+                                            "periods": [periods[i:j]], "numbers": [numbers[begin:blocks[j - 1] + 4 * k]]})
 
-    keyed = texts.select("row_key.a", "row_key.b", "text")
-    return keyed.mapInPandas(cut, "a bigint, b bigint, octave bigint, begin bigint, "
-                                  "blocks array<bigint>, numbers array<bigint>")
+    return texts.mapInPandas(
+        cut, "a bigint, b bigint, octave bigint, begin bigint, blocks array<bigint>, periods array<bigint>, "
+             "numbers array<bigint>")
 
 
 def solve(tiles: DataFrame) -> DataFrame:
@@ -98,7 +103,8 @@ def solve(tiles: DataFrame) -> DataFrame:
     def solved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                found = list(stretches(row.octave, row.begin, row.blocks.tolist(), row.numbers.tolist()))
+                found = list(stretches(row.octave, row.begin, row.blocks.tolist(), row.periods.tolist(),
+                                       row.numbers.tolist()))
                 if found:
                     period, lo, hi = zip(*found)
                     yield pd.DataFrame({"a": row.a, "b": row.b, "period": period, "lo": lo, "hi": hi})
@@ -106,26 +112,23 @@ def solve(tiles: DataFrame) -> DataFrame:
     return tiles.mapInPandas(solved, "a bigint, b bigint, period bigint, lo bigint, hi bigint")
 
 
-def stretches(k: int, begin: int, blocks: list[int], numbers: list[int]) -> Iterator[tuple[int, int, int]]:
-    """Period, first and end position of what each block's Z-functions show, joined within the tile."""
-    open_ones: dict[int, tuple[int, int]] = {}
-    for block in blocks:
-        at = block - begin
-        right = z_function(numbers[at:at + 4 * k])
-        if max(right[k:2 * k], default=0) < k:
+def stretches(k: int, begin: int, blocks: list[int], periods: list[int],
+              numbers: list[int]) -> Iterator[tuple[int, int, int]]:
+    """Period, first and end position of each stretch that the Z-functions of a tile's blocks show."""
+    end_of: dict[int, int] = {}
+    for block, pairs in itertools.groupby(zip(blocks, periods), lambda pair: pair[0]):
+        # A stretch seen from an earlier block is known up to its end.
+        new = [q for _, q in pairs if end_of.get(q, 0) < block + k]
+        if not new:
             continue
-        # The left part ends two blocks on, where every period of the octave has been seen to hold.
-        left = z_function(numbers[max(0, at - 2 * k):at + 2 * k][::-1])
-        for q in range(k, min(2 * k, len(right))):
+        at = block - begin
+        right = z_function(numbers[at:], 2 * k)
+        # The left part ends two blocks on, where every new period has been seen to hold.
+        left = z_function(numbers[:at + 2 * k][::-1], 2 * k)
+        for q in new:
             if right[q] >= k:
-                lo, hi = block + 2 * k - q - left[q], block + right[q]
-                if q in open_ones and open_ones[q][1] >= lo:
-                    lo = min(lo, open_ones[q][0])
-                elif q in open_ones:
-                    yield q, *open_ones[q]
-                open_ones[q] = lo, hi
-    for q, (lo, hi) in open_ones.items():
-        yield q, lo, hi
+                end_of[q] = block + right[q]
+                yield q, block + 2 * k - q - left[q], end_of[q]
 
 
 def stitch(pieces: DataFrame, min_words: int, min_periods: int) -> DataFrame:
@@ -172,17 +175,18 @@ def periodic_runs(docs: DataFrame, text: str = "text", min_words: int = MIN_WORD
     spark = docs.sparkSession
     checkpoint_root(spark)
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    texts = docs.select(whole.alias("text"))
-    texts = texts.select("text", row_key(texts).alias("row_key"))
+    # 128 bits name a text; equal texts have equal runs.
+    key = F.xxhash64(whole).alias("a"), F.xxhash64(F.lit(1), whole).alias("b")
     # Tiles are spread anew, as a long text has many of them.
-    spread = tiles(texts).repartition("a", "b", "octave", "begin")
-    # Written, so that Spark knows the size when it joins.
+    spread = tiles(docs.select(*key, whole.alias("text"))).repartition("a", "b", "octave", "begin")
     path = new_work_dir(spark, "runs") + "/texts"
     stitch(solve(spread), min_words, min_periods).write.parquet(path)
-    found = spark.read.parquet(path).select(F.struct("a", "b").alias("found_key"), F.col("runs").alias("found_runs"))
+    found = spark.read.parquet(path).withColumnRenamed("runs", "found_runs")
 
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), whole.alias("whole"))
-    joined = packed.join(found, row_key(packed.select("whole")) == F.col("found_key"), "left")
+    # By a shuffle at every size, as the texts with runs grow with all texts.
+    packed = docs.select(*key, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    joined = packed.join(found.hint("merge"), ["a", "b"], "left").withColumn(
+        "whole", F.coalesce(F.col("doc")[text], F.lit("")))
     some = F.col("found_runs").isNotNull()
     starts = F.transform("found_runs", lambda r: r["start"] + r["period"])
     ends = F.transform("found_runs", lambda r: r["start"] + r["length"])
