@@ -66,6 +66,12 @@ def epoch_seconds(ts: Column | str) -> Column:
             + F.second(c)).cast("bigint")
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp."""
+    fraction = (F.date_part(F.lit("SECOND"), _c(ts)) * 1_000_000).cast("bigint") % 1_000_000
+    return epoch_seconds(ts) * 1_000_000 + fraction
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
     return epoch_seconds(end) - epoch_seconds(start)
