@@ -1,6 +1,6 @@
 """Repeated lines: rows equal in every column but their line id.
 
-Both operators group by the full row (NULL equals NULL, text compared
+The operators group by the full row (NULL equals NULL, text compared
 exactly) with a partial aggregation on every task first, so a row copied
 many times - even a third of the table - collapses map-side into one
 partial record before the shuffle.
@@ -9,10 +9,14 @@ partial record before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.session import bounded_broadcast
+
 
 def _key_columns(df: DataFrame, id_col: str) -> list[str]:
     return [c for c in df.columns if c != id_col]
@@ -35,3 +39,36 @@ def drop_repeats(df: DataFrame, id_col: str = "line_id") -> DataFrame:
     keys = _key_columns(df, id_col)
     kept = df.groupBy(*keys).agg(F.min(id_col).alias(id_col))
     return kept.select(*df.columns)
+
+
+def mark_repeats(df: DataFrame, id_col: str = "line_id", out: str = "is_repeat") -> DataFrame:
+    """Add ``out``: whether some row with a smaller id is equal in every other column.
+
+    Only groups that do have repeats are joined back, so a row copied into a
+    third of the table is one row of the smaller side.
+    """
+    keys = _key_columns(df, id_col)
+    first = f"first_{id_col}"
+    groups = repeat_groups(df, id_col, keep=keys).drop(f"last_{id_col}", "n_copies")
+    groups = bounded_broadcast(groups.checkpoint()).alias("g")
+    same = reduce(and_, [F.col(f"t.`{c}`").eqNullSafe(F.col(f"g.`{c}`")) for c in keys])
+    return df.alias("t").join(groups, same, "left").select(
+        "t.*", F.coalesce(F.col(f"t.`{id_col}`") > F.col(f"g.`{first}`"), F.lit(False)).alias(out))
+
+
+def count_differences(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
+    """Distinct rows that two tables of equal columns hold a different number of times.
+
+    Each comes with how often each table has it, in the columns ``left_name`` and
+    ``right_name``.  NULL equals NULL and text is compared exactly.  Both tables are
+    counted in one aggregation, so rows they share meet on the task that read them
+    or in one shuffle, and no join is needed.
+    """
+    if sorted(left.columns) != sorted(right.columns):
+        raise ValueError(f"the tables have other columns: {sorted(set(left.columns) ^ set(right.columns))}")
+    one, none = F.lit(1), F.lit(0)
+    both = left.withColumns({left_name: one, right_name: none}).unionByName(
+        right.withColumns({left_name: none, right_name: one}))
+    return (both.groupBy(*[F.col(f"`{c}`") for c in left.columns])
+            .agg(F.sum(left_name).alias(left_name), F.sum(right_name).alias(right_name))
+            .where(F.col(left_name) != F.col(right_name)))

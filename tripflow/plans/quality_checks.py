@@ -9,6 +9,8 @@ small aggregate), combined map-side before shuffling.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -338,3 +340,64 @@ FROM b LEFT JOIN c ON b.fm = c.fm AND b.VendorID IS NOT DISTINCT FROM c.VendorID
 
 def vendor_data_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vendor_data_quality(read_trips(spark, tables_dir))
+
+
+# ------------------------------------------------------- drift of values
+CODED_COLUMNS = ("VendorID", "passenger_count", "RatecodeID", "store_and_fwd_flag",
+                 "PULocationID", "DOLocationID", "payment_type")
+
+
+def monthly_value_drift(trips: DataFrame, columns: Sequence[str] = CODED_COLUMNS) -> DataFrame:
+    """How far each coded column's mix of values moved from one monthly file to the next.
+
+    Per file_month and column_name: distance (half the summed difference of the
+    values' shares, from 0 for the same mix to 1 for no common value), n_new and
+    n_gone, the values that came and went.  NULL is a value like any other.  A month
+    has rows only if the month just before has a file too.  All columns are counted
+    in one pass, combined on each task before the shuffle.
+    """
+    ym = F.split(file_month("source_file"), "-")
+    month = (F.try_element_at(ym, F.lit(1)).try_cast("int") * 12 + F.try_element_at(ym, F.lit(2)).try_cast("int")).alias("month")
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    counts = (trips.select(month, F.inline(values)).where(F.col("month").isNotNull())
+              .groupBy("month", "column_name", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    rows = counts.groupBy("month", "column_name").agg(F.sum("n").alias("n_rows"))
+    shares = counts.join(rows, ["month", "column_name"]).withColumn("share", F.col("n") / F.col("n_rows"))
+    # Each count is seen twice: in its own month, and as the month before of the next.
+    sides = shares.select("column_name", "value", F.inline(F.array(
+        F.struct(F.col("month"), F.col("share").alias("here"), F.lit(0.0).alias("before")),
+        F.struct((F.col("month") + 1).alias("month"), F.lit(0.0).alias("here"), F.col("share").alias("before")))))
+    here, before = F.col("here"), F.col("before")
+    pairs = sides.groupBy("month", "column_name", "value").agg(F.sum("here").alias("here"), F.sum("before").alias("before"))
+    year, number = F.floor((F.col("month") - 1) / 12), (F.col("month") - 1) % 12 + 1
+    return (pairs.groupBy("month", "column_name")
+            .agg((F.sum(F.abs(here - before)) / 2).alias("distance"), F.count_if(before == 0).alias("n_new"),
+                 F.count_if(here == 0).alias("n_gone"), F.max("here").alias("has_rows"), F.max("before").alias("had_rows"))
+            .where((F.col("has_rows") > 0) & (F.col("had_rows") > 0))
+            .select(F.format_string("%04d-%02d", year, number).alias("file_month"), "column_name",
+                    "distance", "n_new", "n_gone"))
+
+
+_CODED_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT m, '{c}' AS column_name, CAST({c} AS VARCHAR) AS v, count(*) AS n FROM t GROUP BY ALL" for c in CODED_COLUMNS)
+
+MONTHLY_VALUE_DRIFT_SQL = f"""
+WITH t AS (SELECT *, CAST({FM_SQL} || '-01' AS DATE) AS m FROM trip_records),
+s AS (SELECT *, n / sum(n) OVER (PARTITION BY m, column_name) AS share FROM ({_CODED_COUNTS_SQL})),
+months AS (SELECT DISTINCT m, column_name FROM s),
+vals AS (SELECT DISTINCT column_name, v FROM s),
+p AS (SELECT a.m, a.column_name, h.share AS here, g.share AS before
+      FROM months a JOIN months b ON b.column_name = a.column_name AND b.m + INTERVAL 1 MONTH = a.m
+      JOIN vals ON vals.column_name = a.column_name
+      LEFT JOIN s h ON h.m = a.m AND h.column_name = a.column_name AND h.v IS NOT DISTINCT FROM vals.v
+      LEFT JOIN s g ON g.m = b.m AND g.column_name = a.column_name AND g.v IS NOT DISTINCT FROM vals.v)
+SELECT strftime(m, '%Y-%m') AS file_month, column_name,
+       sum(abs(coalesce(here, 0) - coalesce(before, 0))) / 2 AS distance,
+       count(*) FILTER (WHERE here IS NOT NULL AND before IS NULL) AS n_new,
+       count(*) FILTER (WHERE here IS NULL AND before IS NOT NULL) AS n_gone
+FROM p GROUP BY ALL
+"""
+
+
+def monthly_value_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_value_drift(read_trips(spark, tables_dir))

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.columns import normalize_nulls, with_constant
+from tripflow.functions.columns import file_month, normalize_nulls, with_constant
 from tripflow.operators.lookup import attach_zone
 from tripflow.operators.profile import head_rows, profile_table
-from tripflow.operators.repeats import drop_repeats, repeat_groups
+from tripflow.operators.repeats import count_differences, drop_repeats, mark_repeats, repeat_groups
 from tripflow.sinks.tables import write_parquet
-from tripflow.session import new_work_dir
+from tripflow.session import bounded_broadcast, new_work_dir
 from tripflow.sources.tables import trips as read_trips
 from tripflow.sources.tables import zones as read_zones
 from tripflow.plans.loads import stamp_and_export
@@ -80,6 +80,71 @@ def enrich_trips_with_zones_job(spark: SparkSession, tables_dir: str) -> DataFra
                                    new_work_dir(spark, "enriched") + "/trips")
 
 
+# ------------------------------------------------ clean and quarantined trips
+CHECKS = ("is_repeat", "outside_month", "not_forward", "unlisted_zone")
+
+
+def check_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """``trips`` with a true or false column for each of ``CHECKS``.
+
+    is_repeat: an earlier line is equal in all else.  outside_month: picked up
+    before or after the month in the file's name; false if it names none.
+    not_forward: the dropoff isn't later than the pickup, or either is missing.
+    unlisted_zone: the pickup or dropoff zone is missing or not in ``zones``.
+    """
+    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    month = F.try_to_date(F.concat(file_month("source_file"), F.lit("-01")))
+    outside = (F.to_date(pickup) < month) | (F.to_date(pickup) >= F.add_months(month, 1))
+    ids = bounded_broadcast(zones.select(F.col("LocationID").alias("_zone")).where(F.col("_zone").isNotNull()).distinct())
+    checked = mark_repeats(trips, "line_id")
+    for side, name in (("PULocationID", "_pickup_listed"), ("DOLocationID", "_dropoff_listed")):
+        checked = checked.join(ids.withColumnRenamed("_zone", name), F.col(side) == F.col(name), "left")
+    unlisted = F.col("_pickup_listed").isNull() | F.col("_dropoff_listed").isNull()
+    return checked.select(*trips.columns, "is_repeat", F.coalesce(outside, F.lit(False)).alias("outside_month"),
+                          (~F.coalesce(dropoff > pickup, F.lit(False))).alias("not_forward"), unlisted.alias("unlisted_zone"))
+
+
+def clean_trips(trips: DataFrame, zones: DataFrame, dest: str) -> DataFrame:
+    """Write trips without fault to ``dest``/clean and all others, with their checks, to ``dest``/quarantine.
+
+    Each line is in exactly one of the two.  Returns line_id and the checks of
+    every line, read back from both.
+    """
+    checked = check_trips(trips, zones)
+    faulty = F.greatest(*CHECKS)
+    write_parquet(checked.where(~faulty).drop(*CHECKS), f"{dest}/clean")
+    write_parquet(checked.where(faulty), f"{dest}/quarantine")
+    read = trips.sparkSession.read
+    clean = read.parquet(f"{dest}/clean").select("line_id", *[F.lit(False).alias(c) for c in CHECKS])
+    return clean.unionByName(read.parquet(f"{dest}/quarantine").select("line_id", *CHECKS))
+
+
+CLEAN_TRIPS_SQL = f"""
+WITH t AS (SELECT *, CAST(regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})', 1) || '-01' AS TIMESTAMP) AS m,
+                  row_number() OVER (PARTITION BY {TRIP_KEY_SQL} ORDER BY line_id) > 1 AS is_repeat FROM trip_records)
+SELECT line_id, is_repeat,
+       tpep_pickup_datetime < m OR tpep_pickup_datetime >= m + INTERVAL 1 MONTH AS outside_month,
+       tpep_dropoff_datetime <= tpep_pickup_datetime AS not_forward,
+       PULocationID NOT IN (SELECT LocationID FROM zone_lookup)
+       OR DOLocationID NOT IN (SELECT LocationID FROM zone_lookup) AS unlisted_zone
+FROM t
+"""
+
+
+def clean_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean_trips(read_trips(spark, tables_dir), read_zones(spark, tables_dir), new_work_dir(spark, "checked"))
+
+
+# ------------------------------------------------------------ load audit
+def audit_loaded_trips(feed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Distinct trip lines that the feed and the loaded table hold a different number of times.
+
+    Each has its columns, n_feed and n_loaded: a missing line has n_loaded 0, a
+    line loaded twice more than n_feed, and an altered line comes in both forms.
+    """
+    return count_differences(feed, loaded, "n_feed", "n_loaded")
+
+
 HEAD_FILE = "yellow_tripdata_2024-01.csv.gz"
 
 
