@@ -118,7 +118,7 @@ def test_resume_backfill_after_a_stop(spark, feed):
                           "file_month string, committed_at timestamp").write.parquet(log)
     partial = loads.months_frame(spark, [f"{feed}/{monthly_file_name(2024, 2)}"]).limit(2)
     partial.write.mode("append").partitionBy("file_month").parquet(dest)
-    out = loads.resume_backfill(spark, feed, (2024, 1), (2024, 3), dest, log, months_per_commit=1)
+    out = loads.resume_backfill(spark, feed, (2024, 1), (2024, 3), dest, log, months_at_once=1)
     assert {r.file_month: r.n_rows for r in out.collect()} == {
         f"2024-{m:02d}": n_lines(2024, m) for m in (1, 2, 3)}
     again = loads.resume_backfill(spark, feed, (2024, 1), (2024, 3), dest, log)

@@ -26,6 +26,10 @@ TRIP_DECLARED_TYPES: dict[str, str] = {
 # Columns parsed as zone-less timestamps.
 TRIP_TIMESTAMP_COLUMNS: tuple[str, ...] = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
+# Types of columns that only newer files have.  A table of many months needs them
+# fixed, as a month's values alone may look like another type.
+NEWER_COLUMN_TYPES: dict[str, str] = {"airport_fee": "double"}
+
 # Column order of a monthly trip file as published (airport_fee only in newer files).
 TRIP_FILE_COLUMNS: tuple[str, ...] = (
     "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",

@@ -2,16 +2,18 @@
 
 A month is loaded as one Spark plan: scan the gzip CSV (one task per file),
 number its lines in file order, convert by declared type, and write.  A
-multi-month load (backfill, conversion, refresh) reads all its files in the
-same plan, so files are parsed in parallel, and replaces only the month
-partitions it writes.  The loader's ``chunksize`` never changes the rows; it
+multi-month load (backfill, refresh) loads several months at a time, each on its
+own: its partition is replaced as a whole, and only then is the month recorded as
+loaded.  The loader's ``chunksize`` never changes the rows; it
 sets the chunk numbering of load reports and the JDBC batch size.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,11 +21,13 @@ from pyspark.sql import functions as F
 from tripflow.functions.columns import (
     file_month, integer_value, null_if_token, with_constant)
 from tripflow.functions.trip_schema import (
-    DEFAULT_CHUNKSIZE, DEFAULT_MONTH, DEFAULT_TARGET_TABLE, DEFAULT_YEAR, TRIP_DECLARED_TYPES,
-    TRIP_TIMESTAMP_COLUMNS, ZONE_TABLE, check_month, monthly_file_path)
+    DEFAULT_CHUNKSIZE, DEFAULT_MONTH, DEFAULT_TARGET_TABLE, DEFAULT_YEAR, NEWER_COLUMN_TYPES,
+    TRIP_DECLARED_TYPES, TRIP_FILE_COLUMNS, TRIP_TIMESTAMP_COLUMNS, ZONE_TABLE, check_month,
+    monthly_file_path)
 from tripflow.operators.profile import (
     chunk_counts_from_index, chunk_counts_from_total, ddl_preview)
 from tripflow.operators.row_index import add_row_index
+from tripflow.session import new_work_dir
 from tripflow.sinks.jdbc import JdbcTarget, replace_jdbc_table
 from tripflow.sinks.tables import (
     append_table, create_empty_table, create_table_as, replace_table, write_parquet)
@@ -47,10 +51,17 @@ def month_frame(spark: SparkSession, feed_dir: str, year: int, month: int,
 
 
 def months_frame(spark: SparkSession, paths: Sequence[str], spread: bool | None = None) -> DataFrame:
-    """Typed trips of several monthly files, each with file_month and its own index."""
-    df = read_csv_typed(spark, list(paths), file_name_col="_file", spread=spread)
-    cols = [c for c in df.columns if c not in ("_file", "index")]
-    return df.select(file_month("_file").alias("file_month"), "index", *cols)
+    """Typed trips of several monthly files, each with file_month and its own index.
+
+    Every column of a trip file is there and has the same type whatever the files
+    hold, NULL where a file lacks it, so that months loaded apart fit together.
+    """
+    df = read_csv_typed(spark, list(paths), file_name_col="_file", extra_types=NEWER_COLUMN_TYPES,
+                        spread=spread)
+    types = TRIP_DECLARED_TYPES | NEWER_COLUMN_TYPES
+    trip_columns = [F.col(c) if c in df.columns else F.lit(None).cast(types[c]).alias(c) for c in TRIP_FILE_COLUMNS]
+    others = [c for c in df.columns if c not in ("_file", "index", *TRIP_FILE_COLUMNS)]
+    return df.select(file_month("_file").alias("file_month"), "index", *trip_columns, *others)
 
 
 # ------------------------------------------------------------- one month
@@ -78,16 +89,17 @@ def append_months(spark: SparkSession, feed_dir: str, months: Iterable[tuple[int
     """Append each listed (year, month) file to ``table`` by column name, in list order.
 
     The table is created by the first append if absent; rows already there
-    stay; a month listed twice is appended twice.  All files are read and
-    appended in one job.
+    stay, with NULL in columns that only later files have; a month listed twice is
+    appended twice.  All files are read and appended in one job.
     """
-    frames = [month_frame(spark, feed_dir, y, m) for y, m in months]
+    frames = [months_frame(spark, [monthly_file_path(feed_dir, y, check_month(m))]).drop("file_month")
+              for y, m in months]
     if not frames:
         raise ValueError("no months to append")
     union = frames[0]
     for f in frames[1:]:
         union = union.unionByName(f, allowMissingColumns=True)
-    return append_table(union, table)
+    return append_table(union, table, add_columns=True)
 
 
 def ingest_lookup(spark: SparkSession, zone_file: str, table: str = ZONE_TABLE) -> DataFrame:
@@ -117,14 +129,20 @@ def notebook_chunked_load(spark: SparkSession, feed_dir: str, year: int, month:
                           chunksize: int = DEFAULT_CHUNKSIZE) -> DataFrame:
     """Load a month as the exploratory notebook does and report rows per chunk.
 
-    The empty target is created from the typed frame's schema, then all
-    chunks (consecutive runs of ``chunksize`` lines, ``index`` continuing
-    across them) are appended in one parallel write.
+    The month is converted once and set aside by chunk (consecutive runs of
+    ``chunksize`` lines).  The empty target is created from the first chunk's
+    schema, then the chunks are appended one after the other, ``index`` continuing
+    across them.  :func:`ingest_month` loads the same rows in one write.
     """
     _check_chunksize(chunksize)
-    typed = month_frame(spark, feed_dir, year, month)
-    create_empty_table(typed, target_table)
-    loaded = append_table(typed, target_table)
+    staged = new_work_dir(spark, "chunks") + "/rows"
+    typed = month_frame(spark, feed_dir, year, month).withColumn("_chunk", F.floor(F.col("index") / chunksize))
+    write_parquet(typed, staged, partition_by=["_chunk"])
+    chunks = spark.read.schema(typed.schema).parquet(staged)
+    last = chunks.agg(F.max("_chunk")).first()[0]
+    loaded = create_empty_table(chunks.drop("_chunk"), target_table)
+    for i in range(0 if last is None else last + 1):
+        loaded = append_table(chunks.where(F.col("_chunk") == i).drop("_chunk"), target_table)
     return chunk_counts_from_index(loaded, chunksize)
 
 
@@ -183,17 +201,44 @@ def month_range(first: tuple[int, int], last: tuple[int, int]) -> list[tuple[int
     return out
 
 
-def write_months(spark: SparkSession, feed_dir: str, months: Sequence[tuple[int, int]],
-                 dest: str) -> None:
-    """Replace exactly the given months' partitions of the Parquet data set ``dest``.
+def load_month_files(spark: SparkSession, files: Sequence[tuple[str, str]], dest: str,
+                     months_at_once: int = 4, on_loaded: Callable[[str], None] | None = None,
+                     change: Callable[[str, DataFrame], DataFrame] | None = None) -> None:
+    """Replace the partitions of the given (file_month, path) files in the Parquet data set ``dest``.
 
-    Every month file must exist; this is checked (the loader reads each
-    file's header first) before anything is written, so other months never
-    change.
+    All files must exist, which is checked before anything is written.  A month's
+    old rows stay until its new ones are complete; a file without lines empties its
+    month.  ``on_loaded`` is called with each month after its commit, one at a time,
+    and ``change`` may alter a month's rows.
     """
-    paths = [monthly_file_path(feed_dir, y, m) for y, m in months]
-    write_parquet(months_frame(spark, paths), dest, partition_by=["file_month"],
-                  only_new_partitions=True)
+    if not files:
+        return
+    # Listing a missing file is an error.
+    spark.read.format("binaryFile").load([path for _, path in files])
+    one_at_a_time = Lock()
+
+    def load(file: tuple[str, str]) -> None:
+        month, path = file
+        rows = months_frame(spark, [path])
+        if change is not None:
+            rows = change(month, rows)
+        if rows.isEmpty():
+            write_parquet(rows.drop("file_month"), f"{dest}/file_month={month}")
+        else:
+            write_parquet(rows, dest, partition_by=["file_month"], only_new_partitions=True)
+        if on_loaded is not None:
+            with one_at_a_time:
+                on_loaded(month)
+
+    with ThreadPoolExecutor(max_workers=min(months_at_once, len(files))) as pool:
+        list(pool.map(load, files))
+
+
+def write_months(spark: SparkSession, feed_dir: str, months: Sequence[tuple[int, int]], dest: str,
+                 months_at_once: int = 4, on_loaded: Callable[[str], None] | None = None) -> None:
+    """Replace exactly the given months' partitions of the Parquet data set ``dest``."""
+    files = [(f"{y:04d}-{m:02d}", monthly_file_path(feed_dir, y, m)) for y, m in months]
+    load_month_files(spark, files, dest, months_at_once, on_loaded)
 
 
 def read_month_partitioned(spark: SparkSession, dest: str) -> DataFrame:
@@ -233,31 +278,30 @@ def _read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
         raise
 
 
+def _add_to_log(spark: SparkSession, log_path: str, schema: str, row: tuple) -> None:
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(log_path)
+
+
 def resume_backfill(spark: SparkSession, feed_dir: str, first: tuple[int, int],
                     last: tuple[int, int], dest: str, log_path: str,
-                    months_per_commit: int = 6) -> DataFrame:
+                    months_at_once: int = 4) -> DataFrame:
     """Backfill that can be stopped and restarted with the same parameters.
 
-    Months already recorded in the completion log are skipped.  Pending
-    months are written in groups of ``months_per_commit``; each group's
-    months are appended to the log only after their partitions are
-    committed, so a restart replaces a half-written month whole.  Returns
-    rows per month of the range as the data set holds them.
+    Months already recorded in the completion log are skipped.  Each other month
+    is recorded as soon as its partition is committed, so a restart replaces a
+    half-written month whole.  Returns each month of the range with the rows that
+    the data set holds for it, 0 for a month whose file has no lines.
     """
     months = month_range(first, last)
     keys = [f"{y:04d}-{m:02d}" for y, m in months]
-    done = {r.file_month for r in _read_log(spark, log_path, "file_month string, committed_at timestamp")
+    log_schema = "file_month string, committed_at timestamp"
+    done = {r.file_month for r in _read_log(spark, log_path, log_schema)
             .where(F.col("file_month").isin(keys)).select("file_month").distinct().collect()}
-    pending = [ym for ym, k in zip(months, keys) if k not in done]
-    for i in range(0, len(pending), months_per_commit):
-        group = pending[i:i + months_per_commit]
-        write_months(spark, feed_dir, group, dest)
-        now = dt.datetime.now()
-        spark.createDataFrame([(f"{y:04d}-{m:02d}", now) for y, m in group],
-                              "file_month string, committed_at timestamp").coalesce(1).write.mode(
-            "append").parquet(log_path)
-    return spark.read.parquet(dest).where(F.col("file_month").isin(keys)).groupBy(
-        "file_month").agg(F.count(F.lit(1)).alias("n_rows"))
+    write_months(spark, feed_dir, [ym for ym, k in zip(months, keys) if k not in done], dest, months_at_once,
+                 lambda month: _add_to_log(spark, log_path, log_schema, (month, dt.datetime.now())))
+    held = read_month_partitioned(spark, dest).groupBy("file_month").agg(F.count(F.lit(1)).alias("n_rows"))
+    return (spark.createDataFrame([(k,) for k in keys], "file_month string").join(held, "file_month", "left")
+            .na.fill(0, ["n_rows"]))
 
 
 def available_months(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -294,19 +338,16 @@ def refresh_republished_months(spark: SparkSession, manifest: DataFrame, feed_di
                                dest: str, log_path: str) -> DataFrame:
     """Load new months and reload republished ones; returns each listed month's action.
 
-    The plan is computed against the load log first; the months to (re)load
-    are then written in one job and the log is extended afterwards.
+    The plan is computed against the load log first; each month to (re)load is
+    then written, and logged once it is committed.
     """
     log_schema = "file_month string, published_at timestamp_ntz"
     plan = refresh_plan(manifest, available_months(spark, feed_dir),
                         _read_log(spark, log_path, log_schema)).checkpoint(eager=True)
-    todo = [r.asDict() for r in plan.where(F.col("action").isin("load", "reload"))
-            .orderBy("file_month").collect()]
-    if todo:
-        months = [(int(r["file_month"][:4]), int(r["file_month"][5:])) for r in todo]
-        write_months(spark, feed_dir, months, dest)
-        spark.createDataFrame([(r["file_month"], r["latest_published_at"]) for r in todo],
-                              log_schema).coalesce(1).write.mode("append").parquet(log_path)
+    published = {r.file_month: r.latest_published_at for r in
+                 plan.where(F.col("action").isin("load", "reload")).orderBy("file_month").collect()}
+    write_months(spark, feed_dir, [(int(m[:4]), int(m[5:])) for m in published], dest,
+                 on_loaded=lambda month: _add_to_log(spark, log_path, log_schema, (month, published[month])))
     return plan
 
 

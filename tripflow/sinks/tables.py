@@ -53,20 +53,25 @@ def create_empty_table(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def append_table(df: DataFrame, name: str) -> DataFrame:
+def append_table(df: DataFrame, name: str, add_columns: bool = False) -> DataFrame:
     """Append rows by column name, creating the table if it is absent.
 
-    Columns the table has but ``df`` lacks are NULL; a column of ``df`` that
-    the table lacks is an error.  Repeated rows are kept.
+    Columns the table has but ``df`` lacks are NULL.  A column of ``df`` that the
+    table lacks is an error or, with ``add_columns``, is added to the table and NULL
+    for the rows already there.  Repeated rows are kept.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
         df.write.mode("errorifexists").saveAsTable(name)
         return spark.table(name)
     target = spark.table(name).schema
-    unknown = [c for c in df.columns if c not in target.fieldNames()]
+    unknown = [f for f in df.schema.fields if f.name not in target.fieldNames()]
+    if unknown and not add_columns:
+        raise ValueError(f"table {name} has no columns {[f.name for f in unknown]}")
     if unknown:
-        raise ValueError(f"table {name} has no columns {unknown}")
+        added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in unknown)
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS ({added})")
+        target = spark.table(name).schema
     aligned = df.select(*[
         (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in target.fields])

@@ -31,6 +31,7 @@ from tripflow.functions.columns import (
 from tripflow.functions.trip_schema import TRIP_DECLARED_TYPES, TRIP_TIMESTAMP_COLUMNS
 from tripflow.operators.row_index import (
     FILE_COL, apply_split_offsets, keep_positions, split_table, with_scan_position)
+from tripflow.sources.storage import storage_of
 
 EXTRA_COL = "_extra"
 
@@ -89,16 +90,9 @@ def _header_rows(batches):
     import json
 
     import pandas as pd
-    import pyarrow.fs as pafs
 
     def first_record(path: str) -> list[str]:
-        uri = path
-        if uri.startswith("file:") and not uri.startswith("file://"):
-            uri = "file://" + uri[len("file:"):]
-        if "://" in uri:
-            fs, rel = pafs.FileSystem.from_uri(uri)
-        else:
-            fs, rel = pafs.LocalFileSystem(), uri
+        fs, rel = storage_of(path)
         buf = b""
         with fs.open_input_stream(rel) as stream:
             while True:

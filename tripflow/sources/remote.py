@@ -5,6 +5,8 @@ spread over tasks, each task streams its files to a temporary name in the
 destination folder and renames them into place, so a retried or speculative
 task never exposes a partly written file and a rerun yields the same copies.
 A failed download is recorded (``ok = false``) instead of failing the job.
+What was downloaded is kept as a checkpoint, so using the result again
+downloads nothing.
 
 ``mirror`` maps URL prefixes to other base addresses (an internal mirror of
 the release host, a ``file://`` folder in tests).
@@ -13,7 +15,6 @@ the release host, a ``file://`` folder in tests).
 from __future__ import annotations
 
 import hashlib
-import os
 import shutil
 import urllib.request
 import uuid
@@ -23,12 +24,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.session import checkpoint_root
+from tripflow.sources.storage import storage_of
+
 FETCH_SCHEMA = "url string, file_name string, ok boolean, n_bytes bigint, path string"
 
 
 def _target_path(dest_dir: str, url: str, file_name: str) -> str:
     digest = hashlib.sha256(url.encode("utf-8")).hexdigest()[:16]
-    return os.path.join(dest_dir, digest, file_name)
+    return f"{dest_dir}/{digest}/{file_name}"
 
 
 def _resolve(url: str, mirror: Mapping[str, str]) -> str:
@@ -39,16 +43,18 @@ def _resolve(url: str, mirror: Mapping[str, str]) -> str:
 
 
 def _download(url: str, target: str, timeout: float) -> int:
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    tmp = f"{target}.part-{uuid.uuid4().hex}"
+    storage, final = storage_of(target)
+    storage.create_dir(final.rpartition("/")[0])
+    part = f"{final}.part-{uuid.uuid4().hex}"
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as src, open(tmp, "wb") as out:
+        with urllib.request.urlopen(url, timeout=timeout) as src, storage.open_output_stream(part) as out:
             shutil.copyfileobj(src, out, length=1 << 20)
-        os.replace(tmp, target)
-    finally:
-        if os.path.exists(tmp):
-            os.remove(tmp)
-    return os.path.getsize(target)
+        storage.move(part, final)
+    except Exception:
+        if storage.get_file_info(part).is_file:
+            storage.delete_file(part)
+        raise
+    return storage.get_file_info(final).size
 
 
 def fetch_remote_files(listing: DataFrame, dest_dir: str, mirror: Mapping[str, str] | None = None,
@@ -56,12 +62,13 @@ def fetch_remote_files(listing: DataFrame, dest_dir: str, mirror: Mapping[str, s
     """Copy every distinct ``url`` of ``listing`` (columns url, file_name) into ``dest_dir``.
 
     Returns one row per url: url, file_name, ok, n_bytes (NULL on failure) and
-    the copy's path.  ``dest_dir`` must be a folder every executor can write
-    (a shared mount).
+    the copy's path.  ``dest_dir`` is a folder that every executor can write, given
+    as a plain path or a URI (see :func:`tripflow.sources.storage.storage_of`).
     """
     mirror = dict(mirror or {})
-    local_dest = dest_dir[len("file:"):] if dest_dir.startswith("file:") else dest_dir
+    dest_dir = dest_dir.rstrip("/")
     spark = listing.sparkSession
+    checkpoint_root(spark)
     n = tasks or spark.sparkContext.defaultParallelism
     urls = listing.groupBy("url").agg(F.min("file_name").alias("file_name")).repartition(n, "url")
 
@@ -69,7 +76,7 @@ def fetch_remote_files(listing: DataFrame, dest_dir: str, mirror: Mapping[str, s
         for pdf in batches:
             rows = []
             for url, name in zip(pdf["url"], pdf["file_name"]):
-                target = _target_path(local_dest, url, name)
+                target = _target_path(dest_dir, url, name)
                 try:
                     size = _download(_resolve(url, mirror), target, timeout)
                     rows.append((url, name, True, size, target))
@@ -78,4 +85,4 @@ def fetch_remote_files(listing: DataFrame, dest_dir: str, mirror: Mapping[str, s
             yield pd.DataFrame(rows, columns=["url", "file_name", "ok", "n_bytes", "path"]).astype(
                 {"n_bytes": "Int64"})
 
-    return urls.mapInPandas(fetch, FETCH_SCHEMA)
+    return urls.mapInPandas(fetch, FETCH_SCHEMA).checkpoint()

@@ -2,9 +2,8 @@
 
 The landing folder is read as a stream of file names (the binary-file
 source lists files without reading their bytes); every micro-batch loads its
-files with the batch loader in one job into a file_month-partitioned Parquet
-data set, replacing just those months' partitions, so each file's rows
-appear together.  The stream's checkpoint records which files each batch
+files with the batch loader into a file_month-partitioned Parquet data set,
+replacing just those months' partitions, so each file's rows appear together.  The stream's checkpoint records which files each batch
 took; a log of loaded names, written after each batch commits, also stops a
 file that lands again under a processed name.  Replaying a batch reloads the
 same months into the same partitions: nothing is lost or doubled.
@@ -12,11 +11,12 @@ same months into the same partitions: nothing is lost or doubled.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.plans.loads import MONTH_FILE_GLOB, months_frame, read_month_partitioned
-from tripflow.sinks.tables import write_parquet
+from tripflow.plans.loads import MONTH_FILE_GLOB, load_month_files, read_month_partitioned
 from tripflow.streaming.common import ANY_FILE_AGE, read_if_exists, run_available
 
 
@@ -34,8 +34,7 @@ def _load_batch(dest: str, log_dir: str):
         todo = sorted((r.name, r.path) for r in files.collect())
         if not todo:
             return
-        write_parquet(months_frame(spark, [p for _, p in todo]), dest,
-                      partition_by=["file_month"], only_new_partitions=True)
+        load_month_files(spark, [(re.search(r"\d{4}-\d{2}", name)[0], path) for name, path in todo], dest)
         (spark.createDataFrame([(n,) for n, _ in todo], "name string").coalesce(1)
          .write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}"))
     return process
