@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import (
@@ -202,7 +202,7 @@ def month_range(first: tuple[int, int], last: tuple[int, int]) -> list[tuple[int
 
 
 def load_month_files(spark: SparkSession, files: Sequence[tuple[str, str]], dest: str,
-                     months_at_once: int = 4, on_loaded: Callable[[str], None] | None = None,
+                     months_at_once: int = 8, on_loaded: Callable[[str], None] | None = None,
                      change: Callable[[str, DataFrame], DataFrame] | None = None) -> None:
     """Replace the partitions of the given (file_month, path) files in the Parquet data set ``dest``.
 
@@ -222,10 +222,11 @@ def load_month_files(spark: SparkSession, files: Sequence[tuple[str, str]], dest
         rows = months_frame(spark, [path])
         if change is not None:
             rows = change(month, rows)
-        if rows.isEmpty():
+        written = Observation()
+        write_parquet(rows.observe(written, F.count(F.lit(1)).alias("n_rows")), dest,
+                      partition_by=["file_month"], only_new_partitions=True)
+        if not written.get.get("n_rows"):
             write_parquet(rows.drop("file_month"), f"{dest}/file_month={month}")
-        else:
-            write_parquet(rows, dest, partition_by=["file_month"], only_new_partitions=True)
         if on_loaded is not None:
             with one_at_a_time:
                 on_loaded(month)
@@ -235,7 +236,7 @@ def load_month_files(spark: SparkSession, files: Sequence[tuple[str, str]], dest
 
 
 def write_months(spark: SparkSession, feed_dir: str, months: Sequence[tuple[int, int]], dest: str,
-                 months_at_once: int = 4, on_loaded: Callable[[str], None] | None = None) -> None:
+                 months_at_once: int = 8, on_loaded: Callable[[str], None] | None = None) -> None:
     """Replace exactly the given months' partitions of the Parquet data set ``dest``."""
     files = [(f"{y:04d}-{m:02d}", monthly_file_path(feed_dir, y, m)) for y, m in months]
     load_month_files(spark, files, dest, months_at_once, on_loaded)
@@ -284,7 +285,7 @@ def _add_to_log(spark: SparkSession, log_path: str, schema: str, row: tuple) ->
 
 def resume_backfill(spark: SparkSession, feed_dir: str, first: tuple[int, int],
                     last: tuple[int, int], dest: str, log_path: str,
-                    months_at_once: int = 4) -> DataFrame:
+                    months_at_once: int = 8) -> DataFrame:
     """Backfill that can be stopped and restarted with the same parameters.
 
     Months already recorded in the completion log are skipped.  Each other month
