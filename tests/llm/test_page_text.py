@@ -80,3 +80,29 @@ def test_layout_names_are_no_side_blocks():
 def test_head_without_end():
     for head in ("<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title><style>p{}</style>", "<head><title>T</title></head>"):
         assert pt.article_texts(f"<!DOCTYPE html><html>{head}<p>A</p><p>B</p>", set()) == ["A", "B"]
+
+
+def test_shared_headings_stay(spark):
+    recipe = "<h1>Soup %d</h1><h2>Ingredients</h2><p>%d onions</p><h2>Method</h2><p>Boil %d minutes</p>"
+    boxes = {"a": "<article>%s</article>", "b": "<div>Our kitchen</div><div class=text>%s</div><div>Cook with us</div>"}
+    rows = [(10 * n + i, f"https://{host}.example.org/{i}", box % (recipe % (i, i, i)))
+            for n, (host, box) in enumerate(boxes.items()) for i in range(5)]
+    assert texts_of(spark, rows) == {10 * n + i: f"Soup {i}\n\nIngredients\n\n{i} onions\n\nMethod\n\nBoil {i} minutes"
+                                     for n in range(2) for i in range(5)}
+
+
+def test_side_words_count_in_whole_names_only():
+    text = lambda names: pt.article_texts(f'<div class="{names}"><p>A</p></div><div><p>B</p></div>', set())
+    for names in ("post-7 post category-social tag-share", "post login-guide", "menu-of-the-day", "socialism"):
+        assert text(names) == ["A", "B"], names
+    for names in ("cookie-banner", "wide site_footer", "Comments", "related-posts", "newsletter-signup-form", "ad"):
+        assert text(names) == ["B"], names
+
+
+def test_host_with_many_layouts(spark, monkeypatch):
+    monkeypatch.setattr(pt, "STREAMS_PER_STEP", 3)
+    rnd = random.Random(1)
+    parts = lambda i: "".join(f"<{t}><p>{t} {i}</p></{t}>" for t in rnd.sample(["section", "center", "fieldset", "td", "dir", "map"], 5))
+    rows = [(i, "https://hot.example.org/", f"<div>Top line</div><div>{parts(i)}</div><div>Last line</div>") for i in range(150)]
+    got = texts_of(spark, rows)
+    assert all(t.count(f" {i}") == 5 and "line" not in t for i, t in got.items())

@@ -34,14 +34,17 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption caption summary hr".split())
 ARTICLES = frozenset(("article", "main"))
 SIDE_BLOCKS = frozenset("nav footer aside form button dialog menu header".split())
-# Words in a class, id or role that mark menus, notices, adverts, forms and reader comments.
-SIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|"
-                        r"cookies?|consent|notice|newsletter|subscribe|signup|login|share|social|related|comments?|"
-                        r"replies|disqus|popup|modal)(?:$|[\s_-])", re.I)
-# Names such as has-sidebar tell how a page is laid out, not what a block is.
-LAYOUT_NAMES = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S+", re.I)
-# These hold articles of others: reader comments and links to further pages.
-OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:related|comments?|replies|disqus)(?:$|[\s_-])", re.I)
+# Words of a class, id or role that mark menus, notices, adverts and forms.
+SIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar "
+                       "navigation menu breadcrumb breadcrumbs sidebar footer cookie cookies consent notice newsletter "
+                       "subscribe signup login share sharing social popup modal".split())
+# These mark articles of others: reader comments and links to further pages.
+OTHERS_WORDS = frozenset("related comment comments replies disqus".split())
+# Words that may stand beside them in a name.  In others, as category-social or
+# has-sidebar, they tell what an article is about or how the page is laid out.
+NAME_FORMS = frozenset("site page main top bottom left right primary secondary mobile global sticky inner outer wrapper wrap "
+                       "container content section block box bar area panel widget list item items links buttons icons "
+                       "form thread header message overlay slot unit post posts article articles user reader".split())
 STREAMS_PER_STEP = 64
 
 
@@ -56,9 +59,14 @@ class Container:
         # Whether it stays a side block even if it holds the longest article.
         self.fixed = self.side
         if not self.side and tag not in ("html", "body", *ARTICLES):
-            names = LAYOUT_NAMES.sub("", names)
-            self.side = bool(SIDE_NAMES.search(names))
-            self.fixed = bool(OTHERS_NAMES.search(names))
+            self.fixed = is_named(names, OTHERS_WORDS)
+            self.side = self.fixed or is_named(names, SIDE_WORDS)
+
+
+def is_named(names: str, wanted: frozenset[str]) -> bool:
+    """Whether a whole class, id or role is made of wanted words, with words of form at most beside them."""
+    parts = [set(re.split("[-_]+", name)) - {""} for name in names.lower().split()]
+    return any(p & wanted and p <= wanted | NAME_FORMS for p in parts)
 
 
 def blocks_of(page: str) -> list[tuple[str, str]]:
@@ -179,13 +187,19 @@ def template_keys(wrapper) -> set[int]:
 
 
 def article_texts(page: str, template: set[int]) -> list[str]:
-    """Texts in the slots that a page fills: within article or main if it has any there, else in all but side blocks.
+    """Texts of a page's article, without side blocks.
 
-    Texts of the template are no slots.
+    What stands in article or main is all of it.  A page without them has its
+    article where it fills slots of its host's wrapper: from the first to the last
+    text that isn't of the template.  Headings in between that all pages share are
+    part of it.
     """
     own = [(p, t) for p, t in blocks_of(page) if "-side" not in p]
-    own = [(p, t) for p, t in own if ARTICLES & set(p.split("/"))] or own
-    return [t for p, t in own if not template or text_key(p, t) not in template]
+    marked = [t for p, t in own if ARTICLES & set(p.split("/"))]
+    if marked:
+        return marked
+    filled = [i for i, (p, t) in enumerate(own) if not template or text_key(p, t) not in template]
+    return [t for _, t in own[filled[0]:filled[-1] + 1]] if filled else []
 
 
 def host_of(url: Column) -> Column:
@@ -193,8 +207,8 @@ def host_of(url: Column) -> Column:
 
 
 def common_texts(streams: DataFrame) -> DataFrame:
-    """host and the keys of the texts that all its pages have in the same place."""
-    n_pages = streams.groupBy("host").agg(F.count("*").alias("n_pages"))
+    """host and the keys of the texts that all its pages, two or more, have in the same place."""
+    n_pages = streams.groupBy("host").agg(F.count("*").alias("n_pages")).where("n_pages > 1")
     found = (streams.select("host", F.explode(F.array_distinct("keys")).alias("key")).where("key != 0")
              .groupBy("host", "key").agg(F.count("*").alias("n")))
     return (found.join(n_pages, "host").where("n = n_pages")
@@ -205,8 +219,8 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     """host, wrapper (JSON) and template (text keys), inferred from all pages of each host.
 
     A text that all pages have is marked as such, all others are slots.  Equal
-    streams are then combined.  A host's streams are aligned in parts, and the
-    parts' wrappers with one another; marked texts that pages have in another
+    streams are then combined.  A host's streams are aligned in parts of about
+    ``STREAMS_PER_STEP``, and the parts' wrappers with one another; marked texts that pages have in another
     order become optional and with that slots.  Pages that are mostly the same
     are copies of one another, from which no template can be told.
     """
@@ -241,16 +255,22 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
               .where("varied").select("host", "common").checkpoint())
     streams = parsed.join(bounded_broadcast(varied), "host", "left").select(
         "host", stream("paths", "keys", F.coalesce("common", F.array().cast("array<bigint>"))).alias("stream")).distinct()
-    parts = (streams.withColumn("part", F.pmod(F.xxhash64("stream"), F.lit(STREAMS_PER_STEP)))
-             .groupBy("host", "part").applyInPandas(merged, schema))
-    return parts.groupBy("host").applyInPandas(merged, schema).withColumnRenamed("stream", "wrapper")
+    # Few streams meet in a task, and their wrappers again, until each host has one.
+    streams = streams.withColumn("template", F.array().cast("array<bigint>")).checkpoint()
+    while True:
+        n_parts = streams.groupBy("host").agg(F.ceil(F.count("*") / STREAMS_PER_STEP).alias("n_parts"))
+        most = n_parts.agg(F.max("n_parts")).first()[0] or 0
+        streams = (streams.join(n_parts, "host").withColumn("part", F.pmod(F.xxhash64("stream"), F.col("n_parts")))
+                   .groupBy("host", "part").applyInPandas(merged, schema).checkpoint())
+        if most <= 1:
+            return streams.withColumnRenamed("stream", "wrapper")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every row.
 
-    Blocks are in page order with two line ends between them.  Text that all
-    pages of a host share is left out.  NULL and empty pages, and pages without
+    Blocks are in page order with two line ends between them.  Text around an
+    article that all pages of a host share is left out.  NULL and empty pages, and pages without
     an article, have an empty text.  Pages without a host share one wrapper.
     """
     @F.pandas_udf("string")
