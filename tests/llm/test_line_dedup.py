@@ -67,3 +67,11 @@ def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.find_repeated_lines(docs).count() == 0
     assert line_dedup.drop_repeated_lines(docs).count() == 0
+
+
+def test_groups_stay_as_small_as_bands(spark):
+    """Lines that are linked in a chain across bands never meet in one group."""
+    banded = spark.range(2000).selectExpr("explode(array(id div 2, -1 - (id + 1) div 2)) as key", "id as line_hash")
+    copies = spark.range(30).selectExpr("explode(sequence(5000, 5008)) as key", "5000 + id as line_hash")
+    groups = line_dedup.candidate_groups(banded.union(banded).union(copies)).groupBy("grp").count().collect()
+    assert sorted(r["count"] for r in groups) == [2] * 1999 + [30]

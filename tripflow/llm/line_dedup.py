@@ -1,8 +1,8 @@
 """Fuzzy duplicate lines: MinHash bands find candidates, exact Jaccard similarity decides.
 
 A line's shingles are its windows of eight characters, those at its end filled
-up, without regard to case.  Lines that agree in a band of MinHash values form
-candidate groups; within these, lines of which 80% of the shingles agree are
+up, without regard to case.  Lines that agree in a band of MinHash values form a
+candidate group; within it, lines of which 80% of the shingles agree are
 linked, and of all lines linked to one another the first stays.
 """
 
@@ -97,11 +97,10 @@ def _shingles(line: str) -> set[str]:
 def _similar_lines(rows: pd.DataFrame) -> list[tuple[int, int]]:
     sets = [_shingles(x) for x in rows["line"]]
     sizes = np.array([len(s) for s in sets])
-    keys = band_keys(rows["line"].tolist())
 
     def similar(i: int, others: np.ndarray) -> np.ndarray:
         low, high = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
-        near = (low >= MIN_SIMILARITY * high) & (keys[others] == keys[i]).any(axis=1)
+        near = low >= MIN_SIMILARITY * high
         for k in np.flatnonzero(near):
             both = len(sets[i] & sets[others[k]])
             near[k] = both >= MIN_SIMILARITY * (low[k] + high[k] - both)
@@ -115,16 +114,25 @@ def lines_of(docs: DataFrame) -> DataFrame:
             .where(F.btrim("line", F.lit(BLANKS)) != "").withColumn("line_hash", F.xxhash64("line")))
 
 
+def candidate_groups(banded: DataFrame) -> DataFrame:
+    """grp and item: the distinct lines of each band that has several.
+
+    Near copies often share many bands.  Bands with the same lines are one group,
+    so these are compared once.
+    """
+    band = Window.partitionBy("key")
+    members = F.struct(F.count("*").over(band), F.bit_xor(F.xxhash64("line_hash")).over(band))
+    return (banded.distinct().withColumn("n", F.count("*").over(band)).withColumn("grp", F.xxhash64(members))
+            .where("n > 1").select("grp", F.col("line_hash").alias("item")).distinct())
+
+
 def line_classes(lines: DataFrame) -> DataFrame:
     """line_hash and class of the distinct lines that are similar to another."""
-    in_band = Window.partitionBy("key").orderBy("line_hash")
-    candidates = connected_components(
-        banded_lines(lines).select(F.col("line_hash").alias("src"), F.lag("line_hash").over(in_band).alias("dst"))
-        .where("src != dst"))
-    candidates = candidates.select(F.col("node").alias("line_hash"), F.col("label").alias("grp")).checkpoint()
-    members = (lines.select("line_hash", "line").join(bounded_broadcast(candidates), "line_hash")
-               .select("grp", F.col("line_hash").alias("item"), "line").distinct())
-    return connected_components(links_in_groups(members, _similar_lines)).select(
+    candidates = candidate_groups(banded_lines(lines)).checkpoint()
+    wanted = candidates.select(F.col("item").alias("line_hash")).distinct()
+    texts = (lines.select("line_hash", "line").join(bounded_broadcast(wanted), "line_hash")
+             .dropDuplicates(["line_hash"]).select(F.col("line_hash").alias("item"), "line"))
+    return connected_components(links_in_groups(candidates.join(texts, "item"), _similar_lines)).select(
         F.col("node").alias("line_hash"), F.col("label").alias("class"))
 
 
