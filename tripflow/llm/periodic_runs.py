@@ -27,6 +27,8 @@ MIN_WORDS = 6
 MIN_PERIODS = 4
 # Words of a tile without its margins, at least; larger octaves take eight blocks.
 TILE_WORDS = 4096
+# Numbers of tiles that a task passes on at a time.
+HELD_NUMBERS = 2_000_000
 RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
 
 
@@ -81,7 +83,10 @@ def tiles(texts: DataFrame) -> DataFrame:
 
     ``texts`` has text and its key (a, b).
     """
+    columns = ["a", "b", "octave", "begin", "blocks", "periods", "numbers"]
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, held = [], 0
         for batch in batches:
             for a, b, text in zip(batch["a"], batch["b"], batch["text"]):
                 numbers = word_numbers(text)
@@ -90,8 +95,12 @@ def tiles(texts: DataFrame) -> DataFrame:
                     ends = np.flatnonzero(np.diff(core, append=-1)) + 1
                     for i, j in zip([0, *ends], ends):
                         begin = max(0, int(blocks[i]) - 2 * k)
-                        yield pd.DataFrame({"a": a, "b": b, "octave": k, "begin": begin, "blocks": [blocks[i:j]],
-                                            "periods": [periods[i:j]], "numbers": [numbers[begin:blocks[j - 1] + 4 * k]]})
+                        rows.append((a, b, k, begin, blocks[i:j], periods[i:j], numbers[begin:blocks[j - 1] + 4 * k]))
+                        held += 2 * (j - i) + len(rows[-1][-1])
+                    if held > HELD_NUMBERS:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, held = [], 0
+        yield pd.DataFrame(rows, columns=columns)
 
     return texts.mapInPandas(
         cut, "a bigint, b bigint, octave bigint, begin bigint, blocks array<bigint>, periods array<bigint>, "
@@ -102,12 +111,9 @@ def solve(tiles: DataFrame) -> DataFrame:
     """a, b, period, lo, hi: stretches in which each word equals the one a period later."""
     def solved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                found = list(stretches(row.octave, row.begin, row.blocks.tolist(), row.periods.tolist(),
-                                       row.numbers.tolist()))
-                if found:
-                    period, lo, hi = zip(*found)
-                    yield pd.DataFrame({"a": row.a, "b": row.b, "period": period, "lo": lo, "hi": hi})
+            found = [(row.a, row.b, *stretch) for row in batch.itertuples() for stretch in stretches(
+                row.octave, row.begin, row.blocks.tolist(), row.periods.tolist(), row.numbers.tolist())]
+            yield pd.DataFrame(found, columns=["a", "b", "period", "lo", "hi"])
 
     return tiles.mapInPandas(solved, "a bigint, b bigint, period bigint, lo bigint, hi bigint")
 
