@@ -1,4 +1,4 @@
-"""Iterative graph algorithms as DataFrame plans: PageRank and connected components.
+"""Iterative graph algorithms as DataFrame plans: PageRank, connected components and shortest routes.
 
 The trip graph is first reduced to weighted edges (one row per distinct
 pickup/dropoff pair, pre-aggregated on every task), so the iterations run
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.session import DEFAULT_BROADCAST_ROW_LIMIT, checkpoint_root
+from tripflow.session import DEFAULT_BROADCAST_ROW_LIMIT, bounded_broadcast, checkpoint_root
 
 CHECKPOINT_EVERY = 5
 
@@ -147,3 +147,35 @@ def _flatten(links: DataFrame) -> DataFrame:
     moved = (links.join(least, "node").where(F.col("up") != F.col("m"))
              .select(F.col("up").alias("node"), F.col("m").alias("up")))
     return moved.union(least.select("node", F.col("m").alias("up"))).distinct()
+
+
+def least_cost_routes(links: DataFrame) -> DataFrame:
+    """The cheapest chain of links from each node to each other node that it reaches.
+
+    ``links`` has src, dst and a positive whole cost, one row per pair of different
+    nodes.  Each round adds a link to the routes that the last one found or made
+    cheaper.  A round makes up to (routes) x (links per node) rows, merged on the
+    task that makes them; it suits graphs of up to some thousand nodes.  Returns
+    src, dst, cost, n_links (the fewest of any chain of this cost) and direct_cost
+    (of the pair's own link, or NULL).
+    """
+    spark = links.sparkSession
+    checkpoint_root(spark)
+    links = links.select("src", "dst", F.col("cost").alias("direct_cost")).checkpoint()
+    # A cheapest chain has fewer links than there are nodes, so one number can order by cost, then links.
+    unit = links.select("src").union(links.select("dst")).distinct().count() + 1
+    rank = F.col("direct_cost") * unit + 1
+    onward = bounded_broadcast(links.select(F.col("src").alias("via"), F.col("dst").alias("end"), rank.alias("more")))
+    parts = spark.sparkContext.defaultParallelism
+    routes = links.select("src", "dst", rank.alias("rank"), F.lit(True).alias("is_new"))
+    while routes.where("is_new").limit(1).count():
+        # All routes from a node stay on one task, so what they are extended to isn't moved.
+        own = routes.repartition(parts, "src")
+        longer = (own.where("is_new").join(onward, (F.col("dst") == F.col("via")) & (F.col("src") != F.col("end")))
+                  .groupBy("src", F.col("end").alias("dst")).agg(F.min(F.col("rank") + F.col("more")).alias("longer")))
+        cheaper = F.col("longer").isNotNull() & (F.col("rank").isNull() | (F.col("longer") < F.col("rank")))
+        routes = own.join(longer, ["src", "dst"], "full").select(
+            "src", "dst", F.least("rank", "longer").alias("rank"), cheaper.alias("is_new")).checkpoint()
+    n_links = F.col("rank") % unit
+    return routes.join(links, ["src", "dst"], "left").select(
+        "src", "dst", F.expr(f"rank div {unit}").alias("cost"), n_links.alias("n_links"), "direct_cost")
