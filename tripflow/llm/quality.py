@@ -191,11 +191,13 @@ def document_quality(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with all their columns."""
-    rows = packed(docs)
-    texts = rows.select(F.col("doc.text").alias("text"), F.col("doc.lang").alias("lang"), "row_key")
-    rejected = judge(texts, F.col("row_key")).where(~F.col("kept")).select("row_key").distinct()
-    return rows.join(rejected, "row_key", "left_anti").select("doc.*")
+    """The documents that the rules keep, with all their columns.
+
+    NULL and empty texts have no words, so they go; repeated rows are judged alike.
+    Each row is judged where it is, and none is shuffled.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text", "lang")
+    return judge(rows, F.col("doc")).where("kept").select("doc.*")
 
 
 def document_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
