@@ -150,6 +150,23 @@ def word_counts(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all")))
 
 
+def least_count(words: DataFrame, most: int) -> int:
+    """A count ``n_all`` that at most ``most`` words reach, and nearly as many as may be.
+
+    Words are counted by the size of their count, in steps of about 4%, so no task
+    has to put the words of others in order.
+    """
+    step = F.floor(F.log2("n_all") * 16)
+    steps = words.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n"), F.min("n_all").alias("least"))
+    reached, least = 0, 1 << 62
+    for r in steps.orderBy(F.desc("step")).collect():
+        reached += r.n
+        if reached > most:
+            break
+        least = r.least
+    return least
+
+
 def score_documents(docs: DataFrame, vocabulary_path: str, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Scores of every document, from a model learnt from those that are not held out.
 
@@ -180,7 +197,7 @@ def score_documents(docs: DataFrame, vocabulary_path: str, frequent_words: int =
     scored = counts.mapInPandas(score, "word string, n bigint, n_all bigint, score double").select(
         "word", "n_all", (F.col("n") > 0).cast("int").alias("known"),
         (F.log10(F.col("n") + SMOOTHING) - base_total).alias("base"), "score").checkpoint()
-    top = scored.orderBy(F.col("n_all").desc(), "word").limit(frequent_words).toArrow().to_pandas()
+    top = scored.where(F.col("n_all") >= least_count(scored, frequent_words)).toArrow().to_pandas()
     # The last row stands for words that are not frequent.
     frequent = spark.sparkContext.broadcast((
         {w.encode(): i for i, w in enumerate(top["word"])},
