@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.helpers import TRIP_HEADER, trip_line, write_csv
 from tripflow.functions.trip_schema import monthly_file_name
 from tripflow.plans import loads
-from tripflow.sinks.tables import TableExistsError, replace_table
+from tripflow.sinks.tables import TableExistsError, append_table, replace_table
 from tripflow.sources.remote import fetch_remote_files
 from tripflow.sources.text_files import directory_text_scan
 
@@ -176,6 +176,21 @@ def test_chunk_counts_and_notebook_load(spark, feed, db):
         loads.chunk_counts(spark, feed, 2024, 1, 0)
 
 
+def test_many_chunks_share_appends(spark, feed, db, monkeypatch):
+    appended = []
+
+    def append(rows, table):
+        appended.append([r["index"] for r in rows.collect()])
+        return append_table(rows, table)
+    monkeypatch.setattr(loads, "append_table", append)
+    monkeypatch.setattr(loads, "MAX_APPENDS", 3)
+    n = n_lines(2024, 1)
+    got = sorted(tuple(r) for r in loads.notebook_chunked_load(spark, feed, 2024, 1, f"{db}.few", 1).collect())
+    assert got == [(k, 1) for k in range(n)]
+    assert len(appended) <= 3
+    assert sum(appended, []) == list(range(n))
+
+
 def test_validate_trip_file_reports_bad_fields(spark):
     d = tempfile.mkdtemp(prefix="tripflow-val-")
     rows = [trip_line(0), trip_line(1, VendorID="1.0", RatecodeID="2e1"),
