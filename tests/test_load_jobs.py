@@ -191,6 +191,25 @@ def test_many_chunks_share_appends(spark, feed, db, monkeypatch):
     assert sum(appended, []) == list(range(n))
 
 
+def test_runs_of_a_month_read_its_file_once(spark, feed, db, monkeypatch):
+    read = []
+
+    def frame(spark, feed_dir, year, month):
+        read.append((year, month))
+        return real_frame(spark, feed_dir, year, month)
+    real_frame = loads.month_frame
+    monkeypatch.setattr(loads, "month_frame", frame)
+    requests = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 1), 2024, 1, "one", None), (2, dt.datetime(2025, 1, 2), 2024, 1, "two", None),
+         (3, dt.datetime(2025, 1, 3), 2024, 3, "one", None)],
+        "request_id bigint, requested_at timestamp, year bigint, month bigint, target_table string, chunksize bigint")
+    loads.run_load_requests(spark, requests, feed, database=db)
+    assert sorted(read) == [(2024, 1), (2024, 3)]
+    assert spark.table(f"{db}.one").count() == n_lines(2024, 3)
+    assert spark.table(f"{db}.two").count() == n_lines(2024, 1)
+    assert not [t.name for t in spark.catalog.listTables(db) if "staging" in t.name]
+
+
 def test_validate_trip_file_reports_bad_fields(spark):
     d = tempfile.mkdtemp(prefix="tripflow-val-")
     rows = [trip_line(0), trip_line(1, VendorID="1.0", RatecodeID="2e1"),
