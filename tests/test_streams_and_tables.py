@@ -102,6 +102,17 @@ def test_stream_dedup_equals_batch_dedup_after_restart(spark):
     assert_same_rows(got, [tuple(r) for r in drop_repeats(trips).collect()])
 
 
+def test_stream_dedup_keeps_its_state_on_disk(spark):
+    work = tempfile.mkdtemp(prefix="tripflow-ss-")
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    _slices(spark, _trips(spark), f"{work}/in", 1)
+    run_stream_dedup(spark, f"{work}/in", f"{work}/ck", f"{work}/sink")
+    with open(f"{work}/ck/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(setting) == before
+
+
 def test_file_stream_loads_each_file_once(spark):
     work = tempfile.mkdtemp(prefix="tripflow-sf-")
     land = f"{work}/landing"
