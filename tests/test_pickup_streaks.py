@@ -33,3 +33,13 @@ def test_streaks_at_the_limit(spark, tmp_path):
     assert got == {(1, "2024-01-31 23:30:00", "2024-02-01 00:30:00", 2),
                    (1, "2024-02-01 01:30:00.000001", "2024-02-01 01:30:00.000001", 2),
                    (2, "1969-12-31 23:59:59.500000", "1969-12-31 23:59:59.500000", 1)}
+
+
+def test_batches_shrink_to_pieces_of_several_zones(spark, tmp_path):
+    """Zones are interleaved and unsorted, and a pickup far before another zone's last one starts no streak of its own."""
+    trips = spark.range(3000).selectExpr(
+        "id % 3 AS PULocationID", "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(0, 0, (id * 7) % 3000) AS tpep_pickup_datetime")
+    trips.write.parquet(f"{tmp_path}/landing")
+    run_pickup_streaks(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", f"{tmp_path}/sink")
+    got = {(r.PULocationID, r.n_trips) for r in current_pickup_streaks(spark, f"{tmp_path}/sink").collect()}
+    assert got == {(0, 1000), (1, 1000), (2, 1000)}
