@@ -171,6 +171,13 @@ def test_models_train_and_score_held_out_month(spark, small_dir):
     assert dur["test"].rmse_s < dur["test"].baseline_rmse_s
 
 
+def test_regression_scores_come_from_one_pass(spark):
+    scored = spark.createDataFrame([("a", 1.0, 2.0), ("a", 3.0, 1.0), ("b", 5.0, 5.0)], "part string, label double, prediction double")
+    scores = models.regression_scores(scored, F.col("part"))
+    assert tuple(scores["a"])[1:] == (2, 2.5, 1.5, 2.0, 1.0)
+    assert tuple(scores["b"])[1:] == (1, 0.0, 0.0, 5.0, 0.0)
+
+
 def test_demand_forecast_backtest_beats_zero(spark, small_dir):
     tables = small_dir.replace("sf0.001", "sf0.01")
     trips = spark.read.parquet(f"{tables}/trip_records.parquet")
