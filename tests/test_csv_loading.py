@@ -251,3 +251,11 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark):
     assert utc == ny
     assert utc[0] == [(1, 3600), (2, 3600), (3, -1200)]
     assert (dt.datetime(2021, 3, 14, 2, 0), 5, 1) in utc[1]
+
+
+def test_file_names_are_not_searched_for_in_every_line(spark, tmp):
+    """A pattern tried at each character of a long path took most of a load's conversion time."""
+    path = write_csv(f"{tmp}/a/b/yellow_tripdata_2024-01.csv", TRIP_HEADER, [trip_line(0)])
+    df = read_csv_typed(spark, path, file_name_col="file")
+    assert df.first().file == "yellow_tripdata_2024-01.csv"
+    assert "regexp_extract" not in df._jdf.queryExecution().optimizedPlan().toString()
