@@ -24,6 +24,25 @@ def test_ids_equal_the_library():
         assert np.frombuffer(packing.token_ids(text, path), packing.ID).tolist() == want, text
 
 
+def test_new_words_go_to_the_library_together(monkeypatch):
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    tokenizer, sizes = packing._tokenizer(path), []
+
+    class Counted:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(packing, "_tokenizer", lambda _: Counted())
+    text = " ".join(f"newword{i}x{mark}" for i in range(1000) for mark in ("", ",", "!?"))
+    found = np.frombuffer(packing.token_ids(text, path), packing.ID).tolist()
+    assert found == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) < 10
+
+
 def test_other_vocabularies_are_refused():
     with pytest.raises(ValueError):
         packing.token_ids("a", f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
