@@ -75,3 +75,9 @@ def test_groups_stay_as_small_as_bands(spark):
     copies = spark.range(30).selectExpr("explode(sequence(5000, 5008)) as key", "5000 + id as line_hash")
     groups = line_dedup.candidate_groups(banded.union(banded).union(copies)).groupBy("grp").count().collect()
     assert sorted(r["count"] for r in groups) == [2] * 1999 + [30]
+
+
+def test_shingles_meet_alike_in_any_script():
+    for lines in (["abcdefghé", "ABCDEFGHÉ ÿ", "a"], ["abcdefghé", "ABCDEFGHÉ 中文", "İ"]):
+        want, found = [shingles(x) for x in lines], line_dedup._shingle_sets(lines)
+        assert [len(a & b) for a in found for b in found] == [len(a & b) for a in want for b in want]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import xxhash
 
 from tripflow.llm import links, simhash
@@ -82,3 +83,12 @@ def test_large_groups_are_cut_into_blocks(spark):
     from tripflow.operators.graph import connected_components
     labels = {r.node: r.label for r in connected_components(found).collect()}
     assert labels == {i: i % 2 for i in range(500)}
+
+
+def test_links_of_many_groups_are_put_together_once(monkeypatch):
+    joined, concat = [], pd.concat
+    monkeypatch.setattr(links.pd, "concat", lambda frames, **options: joined.append(len(frames)) or concat(frames, **options))
+    rows = pd.DataFrame({"grp": [i // 2 for i in range(2000)], "item": range(2000), "line": "a"})
+    found = concat(links.search_groups(iter([rows[:999], rows[999:]]), lambda group: [(0, 1)], 40))
+    assert list(zip(found["item"], found["other"])) == [(i, i + 1) for i in range(0, 2000, 2)]
+    assert sum(joined) < 10
