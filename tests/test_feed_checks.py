@@ -65,3 +65,14 @@ def test_drift_between_neighbouring_months(spark):
     assert sorted(map(tuple, qc.monthly_value_drift(trips, ["flag"]).collect())) == [
         ("2024-01", "flag", 0.5, 1, 2), ("2024-04", "flag", 1.0, 1, 1), ("2024-05", "flag", 0.0, 0, 0)]
     assert qc.monthly_value_drift(trips.limit(0), ["flag"]).count() == 0
+
+
+def test_only_differing_lines_are_shuffled_whole(spark, monkeypatch):
+    feed = spark.createDataFrame([("x", None), (None, "x"), ("y", "y"), ("y", "y")], "a string, b string")
+    loaded = spark.createDataFrame([("x", None), ("x", None), ("y", "y"), ("y", "y")], "a string, b string")
+    want = {("x", None, 1, 2), (None, "x", 1, 0)}
+    found = count_differences(feed, loaded, "m", "n")
+    assert set(map(tuple, found.collect())) == want
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr("tripflow.operators.repeats.MAX_UNEVEN", 1)
+    assert set(map(tuple, count_differences(feed, loaded, "m", "n").collect())) == want
