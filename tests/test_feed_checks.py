@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from tripflow.operators.repeats import count_differences
+from tripflow.operators.repeats import count_differences, drop_repeats, repeat_groups
 from tripflow.plans import quality_checks as qc, trip_tables as tt
 
 SCHEMA = ("line_id long, source_file string, PULocationID long, DOLocationID long, "
@@ -74,5 +74,16 @@ def test_only_differing_lines_are_shuffled_whole(spark, monkeypatch):
     found = count_differences(feed, loaded, "m", "n")
     assert set(map(tuple, found.collect())) == want
     assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
-    monkeypatch.setattr("tripflow.operators.repeats.MAX_UNEVEN", 1)
+    monkeypatch.setattr("tripflow.operators.repeats.MAX_HASHES", 1)
     assert set(map(tuple, count_differences(feed, loaded, "m", "n").collect())) == want
+
+
+def test_only_repeated_lines_are_shuffled_whole(spark, monkeypatch):
+    rows = [(1, "x", None), (2, None, "x"), (3, "x", None), (4, "y", "y"), (5, None, None), (6, None, None)]
+    df = spark.createDataFrame(rows, "line_id long, a string, b string")
+    for limit in (10, 0):
+        monkeypatch.setattr("tripflow.operators.repeats.MAX_HASHES", limit)
+        groups, kept = repeat_groups(df, keep=("a", "b")), drop_repeats(df)
+        assert set(map(tuple, groups.collect())) == {("x", None, 1, 3, 2), (None, None, 5, 6, 2)}
+        assert sorted(map(tuple, kept.collect())) == [rows[0], rows[1], rows[3], rows[4]]
+        assert all(("LeftSemi" in x._jdf.queryExecution().optimizedPlan().toString()) == (limit > 0) for x in (groups, kept))
